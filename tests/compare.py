@@ -25,6 +25,8 @@ def duck(root: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, pd.Timestamp):
+        return v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v
     if isinstance(v, float) and math.isnan(v):
         return None
     try:

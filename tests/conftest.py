@@ -12,9 +12,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = local_session(app="tripseq-tests", cores=8, partitions=8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tripseq-test-"))
+    s = local_session(app="tripseq-tests", cores=8, partitions=8,
+                      work_dir=tempfile.mkdtemp(prefix="tripseq-test-"))
     yield s
     s.stop()
 

@@ -18,12 +18,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(app: str = "tripseq", cores: int | str = "*", partitions: int = 8) -> SparkSession:
-    """A local session for development and tests, with the web UI off."""
+def local_session(app: str = "tripseq", cores: int | str = "*", partitions: int = 8,
+                  work_dir: str | None = None) -> SparkSession:
+    """A local session for development and tests, with the web UI off.
+
+    `spark.checkpoint.dir` is a static setting, so it is fixed here: the given
+    folder, or a fresh local one (a local session has no shared storage).
+    """
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", str(partitions))
-               .config("spark.driver.memory", "8g"))
+               .config("spark.driver.memory", "8g")
+               .config("spark.checkpoint.dir", work_dir or tempfile.mkdtemp(prefix="tripseq-work-")))
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
@@ -35,15 +41,17 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is `spark.checkpoint.dir`, which must name storage that
-    every executor can reach. Only when it is unset (a local session) is a fresh
-    local folder created and recorded in the session, so later calls agree.
+    every executor can reach. Only when the session has neither that setting
+    nor a checkpoint folder (a plain local session) is a fresh local folder
+    created and registered as the checkpoint folder, so later calls agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="tripseq-work-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd-checkpoints")
+        sc.setCheckpointDir(root)
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
