@@ -15,6 +15,7 @@ from tripseq.operators import orders as O
 from tripseq.operators import recent as R
 from tripseq.operators import sessions as S
 from tripseq.plans import scoring as SC
+from tripseq.plans import training as TR
 from tripseq.session import work_root
 from tripseq.sources import exchange as X
 from tripseq.sources import ingest as I
@@ -165,3 +166,33 @@ def prediction_blend(spark, root):
 def auc_score(spark, root):
     t = Tables(spark, root)
     return SC.feature_auc(t.future_orders, t.external_features)
+
+
+# Models on the external features.
+def _external_frame(spark, root):
+    t = Tables(spark, root)
+    return TR.external_model_frame(t.future_orders, t.external_features)
+
+
+def gbt_train_score(spark, root, rounds: int = 100):
+    return TR.train_and_score(_external_frame(spark, root), TR.BoostParams(rounds=rounds))
+
+
+def gbt_cross_validate(spark, root):
+    res = TR.cross_validate(_external_frame(spark, root))
+    schema = "best_rounds int, mean_auc double, folds int"
+    return spark.createDataFrame([(res.best_rounds, res.mean_auc, res.folds)], schema)
+
+
+def seed_ensemble(spark, root, rounds: int = 100):
+    scores, _ = TR.seed_ensemble(_external_frame(spark, root), TR.BoostParams(rounds=rounds))
+    return scores
+
+
+def feature_importance(spark, root, rounds: int = 100):
+    _, models = TR.seed_ensemble(_external_frame(spark, root), TR.BoostParams(rounds=rounds))
+    return TR.feature_importance(models[-1], list(TR.EXTERNAL_FEATURES), spark)
+
+
+def out_of_fold_scores(spark, root, rounds: int = 100):
+    return TR.out_of_fold_scores(_external_frame(spark, root), TR.BoostParams(rounds=rounds))
