@@ -49,6 +49,19 @@ def action_time_span(actions: DataFrame) -> DataFrame:
             .withColumn("span", F.col("last_time") - F.col("first_time")))
 
 
+def first_last_action_type(actions: DataFrame) -> DataFrame:
+    """Type of the newest and of the oldest valid action (NULL without any).
+
+    The order is (time, type): among equal times the higher type is newer, so
+    max_by and min_by over that pair give both ends in one aggregate.
+    """
+    v = VALID()
+    key = F.when(v, F.struct(F.col(TIME), F.col(TYPE)))
+    k = F.when(v, F.col(TYPE))
+    return actions.groupBy(USER).agg(F.max_by(k, key).cast("int").alias("newest_type"),
+                                     F.min_by(k, key).cast("int").alias("oldest_type"))
+
+
 def action_time_stats_by_type(actions: DataFrame) -> DataFrame:
     """Per (user, type) with valid actions: count and statistics of the action times."""
     return (valid_rows(actions).groupBy(USER, TYPE)
@@ -117,7 +130,16 @@ def gap_stats(actions: DataFrame, **kw) -> DataFrame:
 
 def gap_stats_excluding_recent(actions: DataFrame, w: int = 3, **kw) -> DataFrame:
     """Statistics of all gaps except the w newest ones (g_(w+1), g_(w+2), ...)."""
-    gaps = with_spine(action_gaps(actions, **kw), actions)
+    return excluding_recent_stats(user_gaps(actions, **kw), w)
+
+
+def user_gaps(actions: DataFrame, **kw) -> DataFrame:
+    """action_gaps plus one bare row per invalid action, ready for a group by user."""
+    return with_spine(action_gaps(actions, **kw), actions)
+
+
+def excluding_recent_stats(gaps: DataFrame, w: int) -> DataFrame:
+    """gap_stats_excluding_recent over a user_gaps frame, so that one scan serves many w."""
     kept = F.when(F.col("rn") > w, F.col("gap"))
     return gaps.groupBy(USER).agg(*summary_stats(kept, "gap", GAP_STATS))
 
@@ -157,6 +179,13 @@ def approx_gap_quantiles(actions: DataFrame, accuracy: int = 10000, **kw) -> Dat
     return agg.select(USER, "n_gaps", F.col("_q")[0].alias("gap_p50"), F.col("_q")[1].alias("gap_p90"))
 
 
+FIRST_LAST_ACTION_TYPE_SQL = VALID_ACTIONS_CTE + """
+SELECT u.userid, n.k AS newest_type, o.k AS oldest_type
+FROM users u
+LEFT JOIN (SELECT userid, k FROM r WHERE rn = 1) n USING (userid)
+LEFT JOIN (SELECT userid, arg_min(k, (t, k)) AS k FROM r GROUP BY userid) o USING (userid)
+"""
+
 ACTION_TOTALS_SQL = VALID_ACTIONS_CTE + """
 SELECT users.userid, count(v.userid) AS action_count, count(DISTINCT v.actionType) AS distinct_types
 FROM users LEFT JOIN v USING (userid) GROUP BY users.userid

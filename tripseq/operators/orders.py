@@ -75,6 +75,23 @@ def place_histogram(orders: DataFrame, place: str) -> DataFrame:
                     .cast("long").alias("orders")))
 
 
+def place_histogram_wide(orders: DataFrame, place: str, max_values: int = 1000) -> DataFrame:
+    """place_histogram as one column per place (`<place>_<i>`, i = position in sorted order).
+
+    The vocabulary names the columns, so it is read to the driver once, after
+    a check that it holds at most `max_values` places; the counts are then a
+    pivot over that fixed list, one group by user with partial aggregation.
+    """
+    distinct = orders.where(F.col(place).isNotNull()).select(place).distinct()
+    values = [r[0] for r in distinct.limit(max_values + 1).collect()]
+    if len(values) > max_values:
+        raise ValueError(f"more than {max_values} distinct values of {place}")
+    values.sort()
+    counts = F.lit(1)
+    return orders.groupBy(USER).agg(*[
+        F.count(F.when(F.col(place) == v, counts)).alias(f"{place}_{i}") for i, v in enumerate(values)])
+
+
 def order_country_histogram(orders: DataFrame) -> DataFrame:
     return place_histogram(orders, "country")
 

@@ -61,6 +61,24 @@ def ranked_recent(actions: DataFrame, w: int, selected: Column | None = None,
     return ranked, win
 
 
+def newest_per_type(actions: DataFrame, w: int) -> DataFrame:
+    """Each user's w newest valid actions of every type, as raw action rows.
+
+    Every last-N operator in this module with window <= w gives the same result
+    on this frame as on the full table, whether it ranks all types, one type or
+    a group of types: the w newest actions of any set of types are among the w
+    newest of each member type. Ranking the full table once and reusing this
+    bounded frame (at most 9 * w rows per user) replaces one full ranking per
+    feature. A user whose rows are all invalid keeps up to w of them, so the
+    user keeps an output row.
+    """
+    sel = is_valid_action()
+    win = Window.partitionBy(USER, TYPE).orderBy(sel.desc(), F.col(TIME).desc())
+    return (actions.select(USER, TYPE, TIME)
+            .withColumn("_r", F.row_number().over(win))
+            .where(F.col("_r") <= w).drop("_r"))
+
+
 def _lead_ok(win, n: int = 1) -> Column:
     """True when the n-th next-older row exists and counts."""
     return F.coalesce(F.lead(SEL, n).over(win), F.lit(False))

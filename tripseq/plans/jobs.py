@@ -14,6 +14,8 @@ from tripseq.operators import history as H
 from tripseq.operators import orders as O
 from tripseq.operators import recent as R
 from tripseq.operators import sessions as S
+from tripseq.plans import matrix as MX
+from tripseq.plans import prediction as PR
 from tripseq.plans import scoring as SC
 from tripseq.plans import training as TR
 from tripseq.session import work_root
@@ -58,6 +60,7 @@ def second_differences_by_type(spark, root): return R.second_differences_by_type
 
 # Whole-history features.
 def action_totals(spark, root): return H.action_totals(_actions(spark, root))
+def first_last_action_type(spark, root): return H.first_last_action_type(_actions(spark, root))
 def action_type_histogram(spark, root): return H.action_type_histogram(_actions(spark, root))
 def action_time_span(spark, root): return H.action_time_span(_actions(spark, root))
 def action_time_stats_by_type(spark, root): return H.action_time_stats_by_type(_actions(spark, root))
@@ -196,3 +199,20 @@ def feature_importance(spark, root, rounds: int = 100):
 
 def out_of_fold_scores(spark, root, rounds: int = 100):
     return TR.out_of_fold_scores(_external_frame(spark, root), TR.BoostParams(rounds=rounds))
+
+
+# The model matrix.
+def feature_matrix(spark, root):
+    t = Tables(spark, root)
+    return MX.feature_matrix(t.user_actions, t.order_log, t.user_reviews, t.user_profiles,
+                             t.future_orders, t.external_features)
+
+
+def model_input_columns(spark, root):
+    return MX.model_input(feature_matrix(spark, root))
+
+
+def purchase_prediction_job(spark, root):
+    t = Tables(spark, root)
+    return PR.purchase_prediction(spark, t.user_actions, t.order_log, t.user_reviews, t.user_profiles,
+                                  t.future_orders, f"{work_root(spark)}/prediction").scores
