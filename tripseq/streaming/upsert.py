@@ -1,0 +1,105 @@
+"""Keyed tables that streaming batches upsert into, rewriting only touched buckets.
+
+Layout: `<base>/<name>/batch=<id>/bucket=<b>/part-*.parquet`. Rows are spread
+over a fixed number of buckets by a hash of the user. A batch that changes
+some keys writes, for each bucket it touches, a complete new copy of that
+bucket under its own `batch=<id>` folder; the current table is, per bucket,
+the copy of the highest committed batch. So:
+
+* the cost of a batch is the size of the buckets it touches, not the table;
+* a batch is committed once Spark's `_SUCCESS` marker exists, so a crashed
+  write is never read;
+* a replayed batch (after a restart) reads the table as it was before that
+  batch and writes the same folder again, giving the same rows: replays never
+  add repeats.
+
+Old copies are superseded, never deleted here; a retention job can remove
+copies older than the newest one per bucket.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+USER = "userid"
+BUCKETS = 64
+_BATCH = re.compile(r"^batch=(\d+)$")
+_BUCKET = re.compile(r"^bucket=(\d+)$")
+
+
+def bucket_of(col: str = USER, buckets: int = BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def current_copies(spark: SparkSession, base: str, name: str, before: int | None = None) -> dict[int, str]:
+    """bucket -> folder of its newest committed copy (from batches < `before` if given)."""
+    fs, root, jvm = _fs(spark, f"{base.rstrip('/')}/{name}")
+    if not fs.exists(root):
+        return {}
+    newest: dict[int, tuple[int, str]] = {}
+    for st in fs.listStatus(root):
+        m = _BATCH.match(st.getPath().getName())
+        if not (st.isDirectory() and m):
+            continue
+        batch = int(m.group(1))
+        if before is not None and batch >= before:
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            continue
+        for b in fs.listStatus(st.getPath()):
+            mb = _BUCKET.match(b.getPath().getName())
+            if b.isDirectory() and mb:
+                k = int(mb.group(1))
+                if k not in newest or newest[k][0] < batch:
+                    newest[k] = (batch, b.getPath().toString())
+    return {k: v[1] for k, v in newest.items()}
+
+
+def read_current(spark: SparkSession, base: str, name: str, schema=None, before: int | None = None,
+                 buckets: list[int] | None = None) -> DataFrame | None:
+    """The table as of its newest committed copies (optionally only some buckets); None if empty."""
+    copies = current_copies(spark, base, name, before)
+    paths = [p for b, p in sorted(copies.items()) if buckets is None or b in buckets]
+    if not paths:
+        return None
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*paths)
+
+
+def upsert(spark: SparkSession, updates: DataFrame, base: str, name: str, key: list[str], batch_id: int,
+           buckets: int = BUCKETS, replace_by: list[str] | None = None) -> None:
+    """Make `updates` the rows of their keys, rewriting only the buckets they touch.
+
+    Rows of the current table whose `replace_by` columns (default: `key`) match
+    an update are dropped, the rest of each touched bucket is kept, and the
+    updates are added. Call with the streaming batch id.
+    """
+    replace_by = replace_by or key
+    upd = updates.withColumn("bucket", bucket_of(USER, buckets)).persist()
+    try:
+        touched = sorted(r[0] for r in upd.select("bucket").distinct().collect())
+        if not touched:
+            return
+        out = upd
+        current = read_current(spark, base, name, before=batch_id, buckets=touched)
+        if current is not None:
+            current = current.withColumn("bucket", bucket_of(USER, buckets))
+            kept = current.join(upd.select(*replace_by).distinct(), replace_by, "left_anti")
+            out = kept.unionByName(upd)
+        # No repartition by bucket: one user may fill most of a bucket, and
+        # every task writing its own files into each bucket keeps tasks even.
+        (out.write.mode("overwrite").partitionBy("bucket")
+         .parquet(f"{base.rstrip('/')}/{name}/batch={batch_id:012d}"))
+    finally:
+        upd.unpersist()
