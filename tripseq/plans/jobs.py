@@ -17,6 +17,7 @@ from tripseq.operators import sessions as S
 from tripseq.plans import matrix as MX
 from tripseq.plans import prediction as PR
 from tripseq.plans import scoring as SC
+from tripseq.plans import sweep as SW
 from tripseq.plans import training as TR
 from tripseq.session import work_root
 from tripseq.sources import exchange as X
@@ -216,3 +217,8 @@ def purchase_prediction_job(spark, root):
     t = Tables(spark, root)
     return PR.purchase_prediction(spark, t.user_actions, t.order_log, t.user_reviews, t.user_profiles,
                                   t.future_orders, f"{work_root(spark)}/prediction").scores
+
+
+def feature_sweep(spark, root):
+    work_root(spark)  # registers the shared checkpoint folder before any checkpoint()
+    return SW.feature_sweep(spark, _actions(spark, root), _orders(spark, root), f"{work_root(spark)}/sweep")
