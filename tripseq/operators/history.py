@@ -28,25 +28,63 @@ def _valid_time(k: int | None = None):
     return F.when(cond, F.col(TIME))
 
 
+def action_profile(actions: DataFrame, types=ACTION_TYPES) -> DataFrame:
+    """One aggregate per user with every whole-history action summary.
+
+    Columns: action_count; type{k}_count (NULL when absent); last_time and
+    first_time; last_type{k} (L_k, the latest time of type k); newest_type and
+    oldest_type. The features below are projections of it: a single query
+    keeps only the aggregates it uses (Catalyst prunes the rest), and a
+    matrix computes all of them in one scan and one shuffle.
+    """
+    v = VALID()
+    t = F.when(v, F.col(TIME))
+    key = F.when(v, F.struct(F.col(TIME), F.col(TYPE)))
+    k = F.when(v, F.col(TYPE))
+    return actions.groupBy(USER).agg(
+        F.count(F.when(v, F.lit(1))).alias("action_count"),
+        *[F.sum(F.when(v & (F.col(TYPE) == j), F.lit(1))).alias(f"type{j}_count") for j in types],
+        F.max(t).alias("last_time"),
+        F.min(t).alias("first_time"),
+        *[F.max(_valid_time(j)).alias(f"last_type{j}") for j in types],
+        F.max_by(k, key).cast("int").alias("newest_type"),
+        F.min_by(k, key).cast("int").alias("oldest_type"))
+
+
+def totals_columns(types=ACTION_TYPES):
+    # The valid types are exactly `types`, so the distinct count is the number of non-NULL type counts.
+    distinct = sum((F.col(f"type{j}_count").isNotNull().cast("long") for j in types), F.lit(0).cast("long"))
+    return [F.col("action_count"), distinct.alias("distinct_types")]
+
+
+def span_columns():
+    return [F.col("last_time"), F.col("first_time"), (F.col("last_time") - F.col("first_time")).alias("span")]
+
+
+def pair_gap_columns():
+    return [(F.col("last_type6") - F.col("last_type5")).alias("gap_6_5"),
+            (F.col("last_type7") - F.col("last_type6")).alias("gap_7_6"),
+            (F.col("last_type5") - F.col("last_type4")).alias("gap_5_4")]
+
+
+def recency_columns(types=(1, 5, 6)):
+    return [F.col("last_time"),
+            *[(F.col("last_time") - F.col(f"last_type{j}")).alias(f"since_type{j}") for j in types]]
+
+
 def action_totals(actions: DataFrame) -> DataFrame:
     """Number of valid actions and of distinct type codes among them (0 when none)."""
-    return actions.groupBy(USER).agg(
-        F.count(F.when(VALID(), F.lit(1))).alias("action_count"),
-        F.size(F.collect_set(F.when(VALID(), F.col(TYPE)))).cast("long").alias("distinct_types"))
+    return action_profile(actions).select(USER, *totals_columns())
 
 
 def action_type_histogram(actions: DataFrame, types=ACTION_TYPES) -> DataFrame:
     """Valid actions per type code; NULL, not 0, for a type the user never used."""
-    return actions.groupBy(USER).agg(*[
-        F.sum(F.when(VALID() & (F.col(TYPE) == k), F.lit(1))).alias(f"type{k}_count")
-        for k in types])
+    return action_profile(actions, types).select(USER, *[f"type{j}_count" for j in types])
 
 
 def action_time_span(actions: DataFrame) -> DataFrame:
     """Last and first valid action time and the span between them."""
-    t = _valid_time()
-    return (actions.groupBy(USER).agg(F.max(t).alias("last_time"), F.min(t).alias("first_time"))
-            .withColumn("span", F.col("last_time") - F.col("first_time")))
+    return action_profile(actions).select(USER, *span_columns())
 
 
 def first_last_action_type(actions: DataFrame) -> DataFrame:
@@ -55,11 +93,7 @@ def first_last_action_type(actions: DataFrame) -> DataFrame:
     The order is (time, type): among equal times the higher type is newer, so
     max_by and min_by over that pair give both ends in one aggregate.
     """
-    v = VALID()
-    key = F.when(v, F.struct(F.col(TIME), F.col(TYPE)))
-    k = F.when(v, F.col(TYPE))
-    return actions.groupBy(USER).agg(F.max_by(k, key).cast("int").alias("newest_type"),
-                                     F.min_by(k, key).cast("int").alias("oldest_type"))
+    return action_profile(actions).select(USER, "newest_type", "oldest_type")
 
 
 def action_time_stats_by_type(actions: DataFrame) -> DataFrame:
@@ -70,25 +104,17 @@ def action_time_stats_by_type(actions: DataFrame) -> DataFrame:
 
 def last_time_by_type(actions: DataFrame, types=ACTION_TYPES) -> DataFrame:
     """L_k: latest valid action time of each type, NULL when the type is absent."""
-    return actions.groupBy(USER).agg(*[F.max(_valid_time(k)).alias(f"last_type{k}") for k in types])
+    return action_profile(actions, types).select(USER, *[f"last_type{j}" for j in types])
 
 
 def type_pair_gaps(actions: DataFrame) -> DataFrame:
     """Signed L_6 - L_5, L_7 - L_6 and L_5 - L_4; NULL when either side is absent."""
-    last = last_time_by_type(actions, (4, 5, 6, 7))
-    return last.select(
-        USER,
-        (F.col("last_type6") - F.col("last_type5")).alias("gap_6_5"),
-        (F.col("last_type7") - F.col("last_type6")).alias("gap_7_6"),
-        (F.col("last_type5") - F.col("last_type4")).alias("gap_5_4"))
+    return action_profile(actions).select(USER, *pair_gap_columns())
 
 
 def type_recency(actions: DataFrame, types=(1, 5, 6)) -> DataFrame:
     """Last action time and how long before it each listed type was last used."""
-    agg = actions.groupBy(USER).agg(F.max(_valid_time()).alias("last_time"),
-                                    *[F.max(_valid_time(k)).alias(f"_l{k}") for k in types])
-    return agg.select(USER, "last_time",
-                      *[(F.col("last_time") - F.col(f"_l{k}")).alias(f"since_type{k}") for k in types])
+    return action_profile(actions).select(USER, *recency_columns(types))
 
 
 def last_day_type_share(actions: DataFrame, ttype: int = 5, compat: bool = False) -> DataFrame:

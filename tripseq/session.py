@@ -40,14 +40,17 @@ def local_session(app: str = "tripseq", cores: int | str = "*", partitions: int
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    On a cluster this is `spark.checkpoint.dir`, which must name storage that
-    every executor can reach. Only when the session has neither that setting
-    nor a checkpoint folder (a plain local session) is a fresh local folder
-    created and registered as the checkpoint folder, so later calls agree.
+    This is the session's `spark.checkpoint.dir` (or its checkpoint folder),
+    which on a cluster must name storage that every executor can reach. Only a
+    local session without either gets a fresh local folder, registered as its
+    checkpoint folder so that later calls agree; a cluster session without the
+    setting is an error rather than a silent machine-local path.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to shared storage reachable by all executors")
         root = tempfile.mkdtemp(prefix="tripseq-work-")
         sc.setCheckpointDir(root)
     elif sc.getCheckpointDir() is None:
