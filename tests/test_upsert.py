@@ -1,0 +1,38 @@
+"""The bucketed upsert table: updates replace their keys, other rows stay, replays repeat nothing."""
+
+import tempfile
+
+from tripseq.streaming import upsert as U
+
+SCHEMA = "userid bigint, value bigint"
+
+
+def _rows(spark, base):
+    return sorted(tuple(r) for r in U.read_current(spark, base, "t", schema=SCHEMA).collect())
+
+
+def test_upsert_replaces_keys_and_replay_is_idempotent(spark):
+    base = tempfile.mkdtemp(prefix="upsert-test-")
+    first = spark.createDataFrame([(u, u * 10) for u in range(1, 201)], SCHEMA)
+    U.upsert(spark, first, base, "t", ["userid"], 0, buckets=8)
+    assert _rows(spark, base) == [(u, u * 10) for u in range(1, 201)]
+
+    second = spark.createDataFrame([(5, 1), (7, 2), (500, 3)], SCHEMA)
+    U.upsert(spark, second, base, "t", ["userid"], 1, buckets=8)
+    expected = sorted([(u, u * 10) for u in range(1, 201) if u not in (5, 7)] + [(5, 1), (7, 2), (500, 3)])
+    assert _rows(spark, base) == expected
+
+    # A batch replayed after a restart reads the table as before it and rewrites its own copy.
+    U.upsert(spark, second, base, "t", ["userid"], 1, buckets=8)
+    assert _rows(spark, base) == expected
+
+
+def test_replace_by_user_drops_all_old_rows_of_the_user(spark):
+    base = tempfile.mkdtemp(prefix="upsert-test-")
+    schema = "userid bigint, rn int"
+    old = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (2, 1)], schema)
+    U.upsert(spark, old, base, "t", ["userid", "rn"], 0, buckets=4)
+    new = spark.createDataFrame([(1, 1), (1, 2)], schema)
+    U.upsert(spark, new, base, "t", ["userid", "rn"], 1, buckets=4, replace_by=["userid"])
+    got = sorted(tuple(r) for r in U.read_current(spark, base, "t", schema=schema).collect())
+    assert got == [(1, 1), (1, 2), (2, 1)]
