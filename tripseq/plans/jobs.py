@@ -220,7 +220,6 @@ def purchase_prediction_job(spark, root):
 
 
 def feature_sweep(spark, root):
-    work_root(spark)  # registers the shared checkpoint folder before any checkpoint()
     return SW.feature_sweep(spark, _actions(spark, root), _orders(spark, root), f"{work_root(spark)}/sweep")
 
 
