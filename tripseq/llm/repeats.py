@@ -172,5 +172,8 @@ def without_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
         rows = [_without(t, s, window) for t, s in zip(texts, starts)]
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text"])
 
-    joined = docs.select("doc_id", "text").join(repeated_windows(docs, window), "doc_id", "left")
-    return joined.select("doc_id", cut("text", "starts").alias("cut")).select("doc_id", "cut.*")
+    texts = docs.select("doc_id", "text")
+    named = texts.where(F.col("doc_id").isNotNull())  # read as in the search, so that both share one shuffle
+    joined = named.join(repeated_windows(docs, window), "doc_id", "left")
+    nameless = texts.where(F.col("doc_id").isNull()).withColumn("starts", F.lit(None).cast("array<int>"))
+    return joined.union(nameless).select("doc_id", cut("text", "starts").alias("cut")).select("doc_id", "cut.*")
