@@ -2,8 +2,8 @@
 
 All of them are one group by user (partial aggregation first), except the
 recent-order statistics, which rank orders with a window limit of at most four
-rows per user, and the place histograms, which expand each user's counts over a
-vocabulary that is collected by one bounded aggregate.
+rows per user, and the place histograms, which expand each user's counts over
+the blocks of the place vocabulary.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ OTIME = "orderTime"
 OTYPE = "orderType"
 OID = "orderid"
 PREMIUM = 1
-# A place vocabulary larger than this is not a category column.
-MAX_VOCABULARY = 100_000
+# Places that are expanded from one row at a time.
+VOCABULARY_BLOCK = 10_000
 
 
 def _premium() -> Column:
@@ -58,19 +58,22 @@ def place_histogram(orders: DataFrame, place: str) -> DataFrame:
     """Orders per (user, place) for every place of the table's vocabulary, 0 when absent.
 
     Each user's non-null counts are gathered into a map (bounded by the user's
-    orders); the vocabulary is one sorted set of the distinct places, computed
-    as a scalar subquery and checked against MAX_VOCABULARY. Exploding the
-    vocabulary per user gives the long form without a join.
+    orders). The vocabulary is cut into blocks of about VOCABULARY_BLOCK places,
+    one array each, and a user's row is expanded block by block, so neither
+    many places nor many users have to fit into one row or task.
     """
     per_place = (orders.where(F.col(place).isNotNull()).groupBy(USER, place)
                  .agg(F.count(F.lit(1)).alias("_n")))
     maps = per_place.groupBy(USER).agg(F.map_from_entries(F.collect_list(F.struct(place, "_n"))).alias("_m"))
-    users = orders.select(USER).distinct()
-    vocab_set = F.sort_array(F.collect_set(place))
-    vocab = orders.select(F.when(F.size(vocab_set) <= MAX_VOCABULARY, vocab_set).otherwise(
-        F.raise_error(F.lit(f"more than {MAX_VOCABULARY} distinct values of {place}")))).scalar()
-    counts = users.join(maps, USER, "left")
-    return (counts.select(USER, F.explode(vocab).alias(place), "_m")
+    places = orders.where(F.col(place).isNotNull()).select(place).distinct()
+    blocks = places.select(F.ceil(F.count(F.lit(1)) / VOCABULARY_BLOCK)).scalar()
+    vocabulary = (places.groupBy(F.pmod(F.xxhash64(place), blocks).alias("_block"))
+                  .agg(F.collect_list(place).alias("_places")))
+    users = orders.select(USER).distinct().join(maps, USER, "left")
+    # Without any place there is no block either; a null row count of blocks expands to nothing.
+    numbers = F.when(blocks > 0, F.sequence(F.lit(0).cast("long"), blocks - 1))
+    counts = users.select(USER, "_m", F.explode(numbers).alias("_block")).join(vocabulary, "_block")
+    return (counts.select(USER, F.explode("_places").alias(place), "_m")
             .select(USER, place, F.coalesce(F.try_element_at("_m", F.col(place)), F.lit(0))
                     .cast("long").alias("orders")))
 
@@ -78,18 +81,19 @@ def place_histogram(orders: DataFrame, place: str) -> DataFrame:
 def place_histogram_wide(orders: DataFrame, place: str, max_values: int = 1000) -> DataFrame:
     """place_histogram as one column per place (`<place>_<i>`, i = position in sorted order).
 
-    The vocabulary names the columns, so it is read to the driver once, after
-    a check that it holds at most `max_values` places; the counts are then a
-    pivot over that fixed list, one group by user with partial aggregation.
+    Columns need names, so at most `max_values` places get one of their own: those
+    with the most orders, ties by name. The orders of all other places, if there
+    are any, are counted together in `<place>_other`. The counts are one group by user with partial
+    aggregation.
     """
-    distinct = orders.where(F.col(place).isNotNull()).select(place).distinct()
-    values = [r[0] for r in distinct.limit(max_values + 1).collect()]
+    ranked = (orders.where(F.col(place).isNotNull()).groupBy(place).agg(F.count(F.lit(1)).alias("_n"))
+              .orderBy(F.desc("_n"), place).limit(max_values + 1))
+    values = [r[0] for r in ranked.collect()]
+    own = sorted(values[:max_values])
+    counts = [F.count(F.when(F.col(place) == v, F.lit(1))).alias(f"{place}_{i}") for i, v in enumerate(own)]
     if len(values) > max_values:
-        raise ValueError(f"more than {max_values} distinct values of {place}")
-    values.sort()
-    counts = F.lit(1)
-    return orders.groupBy(USER).agg(*[
-        F.count(F.when(F.col(place) == v, counts)).alias(f"{place}_{i}") for i, v in enumerate(values)])
+        counts.append(F.count(F.when(~F.col(place).isin(own), F.lit(1))).alias(f"{place}_other"))
+    return orders.groupBy(USER).agg(*counts)
 
 
 def order_country_histogram(orders: DataFrame) -> DataFrame:

@@ -194,8 +194,8 @@ def seed_ensemble(spark, root, rounds: int = 100):
 
 
 def feature_importance(spark, root, rounds: int = 100):
-    _, models = TR.seed_ensemble(_external_frame(spark, root), TR.BoostParams(rounds=rounds))
-    return TR.feature_importance(models[-1], list(TR.EXTERNAL_FEATURES), spark)
+    _, models = TR.seed_ensemble(_external_frame(spark, root), TR.BoostParams(rounds=rounds), seeds=(10,))
+    return TR.feature_importance(models[0], list(TR.EXTERNAL_FEATURES), spark)
 
 
 def out_of_fold_scores(spark, root, rounds: int = 100):
