@@ -20,7 +20,7 @@ DIMENSIONS = 16
 EPOCHS = 3
 RATE = 2.0
 #: Labelled documents of each class that are used to learn from, at most.
-SAMPLE_PER_CLASS = 1500
+SAMPLE_PER_CLASS = 800
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = 0x20

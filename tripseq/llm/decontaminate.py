@@ -65,13 +65,14 @@ class Passages:
 
 def _scan(text: str | None, symbols: dict[bytes, str], automaton: ahocorasick.Automaton) -> tuple:
     words = words_of(text or "")
+    found = list(automaton.iter("".join(map(symbols.get, words, repeat("\0")))))
+    if not found:
+        return len(words), [], []
     edges, items = np.zeros(len(words) + 1, np.int32), set()
-    for last, (size, holders) in automaton.iter("".join(map(symbols.get, words, repeat("\0")))) if words else ():
+    for last, (size, holders) in found:
         edges[last - size + 1] += 1
         edges[last + 1] -= 1
         items.update(holders)
-    if not edges.any():
-        return len(words), [], []
     covered = np.concatenate([[False], np.cumsum(edges[:-1]) > 0, [False]])
     starts, ends = np.flatnonzero(covered[1:] & ~covered[:-1]), np.flatnonzero(~covered[1:] & covered[:-1]) - 1
     places = [m.span() for m in _ORIGINAL_WORD.finditer(text)]
