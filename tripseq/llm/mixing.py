@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripseq.llm.lineage import written
 
 #: Rows of one source that are ordered together in one task.
-ROWS_PER_BUCKET = 50_000
+ROWS_PER_BUCKET = 10_000
 
 
 def _area(phase: Column) -> Column:
