@@ -37,7 +37,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     plan = mixing.training_plan(docs, mixing.alternating_schedules(_table(spark, root, "documents")))
     return plan.select(
         "doc_id", "size", "source_size", "target", "taken", "source", F.array_min("times").alias("first_time")
-    ).orderBy("first_time")
+    ).orderBy("first_time", "doc_id")
 
 
 def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
