@@ -7,7 +7,7 @@ ODD_TEXTS = [
     "call +49 (0)30 1234567 now, mail Bob.B@mail.example.org or 10.0.0.256 or 10.0.0.25, card 4111 1111 1111 1111",
     "IBAN DE89 3704 0044 0532 0130 00 at the bank", "a@b@c.d@e.f.g a@@b.c x@y", "1.2.3.4.5.6.7.8 0001.2.3.4 1.2.3.4567",
     "\U0001f600 5105105105105100 \U0001f600 +1 202 555 0100",
-]
+]
 
 
 @pytest.fixture(scope="session")

@@ -9,7 +9,7 @@ TURNS = [
     (1, 0, "system", "be <|end|> brief"), (1, 1, "user", "<|turn|>user\nhi<|end|>"), (1, 2, "assistant", "<\\|end|> </s>"),
     (1, 3, "user", None), (1, 4, "assistant", ""), (1, 5, "user", "bye<<s>"), (2, 0, "user", "alone"),
     (3, None, None, "no role"), (3, 0, "assistant", "x"), (3, 0, "assistant", "x"), (None, 1, "new\nline +%", "[\\\\INST] $1 \\"),
-]
+]
 
 
 def digest(text):

@@ -16,7 +16,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     texts = {
         1: prose(1), 2: prose(1), 3: "spam " * 200, 4: f"{prose(4)} {item} {prose(5)}",
         5: f"{prose(6)} write to some.one@mail.example.org now", 6: None, 7: "", 8: prose(8),
-    }
+    }
     rows = [(i, t, "en", None if i == 8 else "s", len(t or "")) for i, t in texts.items()] + [(None, prose(9), None, "s", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{tmp_path}/documents.parquet")

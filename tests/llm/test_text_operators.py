@@ -130,7 +130,7 @@ def test_licences(spark):
     texts = {
         1: "The MIT License (MIT)\n\nCopyright (c) 2020 Some One\n\n" + mit[mit.index("Permission"):].upper().replace("\n", "  "),
         2: "Some prose.\nreleased under the MIT Licence!\nMore prose.", 3: "not released under the MIT License at all", 4: None, 5: "",
-    }
+    }
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = {r.doc_id: (r.licences, r.whole_text) for r in licences.licence_matches(docs, known).collect()}
     assert found == {1: (["MIT"], True), 2: (["MIT"], False)}

@@ -20,7 +20,7 @@ EQUIVALENT = {
     "initialise": "initialize", "judgement": "judgment", "labour": "labor",
     "organisation": "organization", "recognise": "recognize", "wilful": "willful", "non commercial": "noncommercial",
     "whilst": "while", "http": "https",
-}
+}
 _COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(?:copyright|©|\(c\))[^\n]*(?:\d{4}|\(c\)|©|<year>|\[year\]|\[yyyy\])[^\n]*$"
 _ALL_RIGHTS = r"(?m)^\s*all rights reserved\.?\s*$"
 

@@ -33,7 +33,7 @@ STOP_WORDS = (
     "der", "die", "das", "und", "zu", "den", "mit", "von", "ist", "sich", "ein", "nicht",
     "le", "la", "les", "de", "des", "et", "un", "une", "du", "en", "que", "pour",
     "el", "los", "las", "y", "con", "se", "por", "una", "del", "al",
-)
+)
 
 _PLACE_BITS = 31
 
