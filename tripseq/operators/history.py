@@ -9,7 +9,7 @@ which never puts a whole history into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripseq.functions.columns import ACTION_TYPES, TIME, TYPE, USER, is_valid_action
@@ -28,8 +28,8 @@ def _valid_time(k: int | None = None):
     return F.when(cond, F.col(TIME))
 
 
-def action_profile(actions: DataFrame, types=ACTION_TYPES) -> DataFrame:
-    """One aggregate per user with every whole-history action summary.
+def profile_columns(types=ACTION_TYPES) -> list[Column]:
+    """Aggregates of a user's actions with every whole-history summary.
 
     Columns: action_count; type{k}_count (NULL when absent); last_time and
     first_time; last_type{k} (L_k, the latest time of type k); newest_type and
@@ -41,14 +41,19 @@ def action_profile(actions: DataFrame, types=ACTION_TYPES) -> DataFrame:
     t = F.when(v, F.col(TIME))
     key = F.when(v, F.struct(F.col(TIME), F.col(TYPE)))
     k = F.when(v, F.col(TYPE))
-    return actions.groupBy(USER).agg(
+    return [
         F.count(F.when(v, F.lit(1))).alias("action_count"),
         *[F.sum(F.when(v & (F.col(TYPE) == j), F.lit(1))).alias(f"type{j}_count") for j in types],
         F.max(t).alias("last_time"),
         F.min(t).alias("first_time"),
         *[F.max(_valid_time(j)).alias(f"last_type{j}") for j in types],
         F.max_by(k, key).cast("int").alias("newest_type"),
-        F.min_by(k, key).cast("int").alias("oldest_type"))
+        F.min_by(k, key).cast("int").alias("oldest_type")]
+
+
+def action_profile(actions: DataFrame, types=ACTION_TYPES) -> DataFrame:
+    """profile_columns of each user."""
+    return actions.groupBy(USER).agg(*profile_columns(types))
 
 
 def totals_columns(types=ACTION_TYPES):
@@ -141,9 +146,8 @@ def last_day_type_share(actions: DataFrame, ttype: int = 5, compat: bool = False
     return agg.select(USER, F.when(F.col("n5") > 0, F.col("n5") / F.col("n")).alias("share"))
 
 
-def action_gaps(actions: DataFrame, selected=None, chunk_seconds: int | None = None) -> DataFrame:
+def action_gaps(actions: DataFrame, selected=None, **kw) -> DataFrame:
     """Every valid action with its newest-first rank and gap to the next-older one."""
-    kw = {} if chunk_seconds is None else {"chunk_seconds": chunk_seconds}
     scanned = ordered_scan(valid_rows(actions, selected), **kw)
     return scanned.withColumn("gap", F.col(TIME) - F.col("next_t"))
 
@@ -177,19 +181,11 @@ def type_subset_gap_stats(actions: DataFrame, types=(5, 6), **kw) -> DataFrame:
     return gaps.groupBy(USER).agg(*summary_stats(-F.col("gap"), "gap", GAP_STATS))
 
 
-def second_difference_stats(actions: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
-    """Statistics of all second differences d_i = g_i - g_(i+1) of the user's history.
-
-    Two ordered scans: the first gives each action its gap, the second each
-    action the gap of its next-older neighbour. Exact copies of one action are
-    ordered by their gap in the second scan, so both scans see the same order.
-    """
-    kw = {} if chunk_seconds is None else {"chunk_seconds": chunk_seconds}
-    gaps = action_gaps(actions, chunk_seconds=chunk_seconds).select(USER, TYPE, TIME, "gap")
-    second = ordered_scan(gaps, value="gap", tie="gap", **kw)
-    d = F.col("gap") - F.col("next_v")
-    return (with_spine(second.withColumn("_d", d), actions).groupBy(USER)
-            .agg(*summary_stats(F.col("_d"), "diff2", GAP_STATS)))
+def second_difference_stats(actions: DataFrame, **kw) -> DataFrame:
+    """Statistics of all second differences d_i = t_i - 2 t_(i+1) + t_(i+2) of the user's history."""
+    scanned = with_spine(ordered_scan(valid_rows(actions), **kw), actions)
+    second = F.col(TIME) - 2 * F.col("next_t") + F.col("next2_t")
+    return scanned.groupBy(USER).agg(*summary_stats(second, "diff2", GAP_STATS))
 
 
 def approx_gap_quantiles(actions: DataFrame, accuracy: int = 10000, **kw) -> DataFrame:

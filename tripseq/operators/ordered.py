@@ -27,82 +27,57 @@ from tripseq.functions.columns import TIME, TYPE, USER, is_valid_action
 CHUNK_SECONDS = 3600
 
 
-def ordered_scan(rows: DataFrame, value: str | None = None, session_gap: int | None = None,
-                 chunk_seconds: int = CHUNK_SECONDS, tie: str | None = None) -> DataFrame:
-    """Attach newest-first rank and next-older neighbours to every row.
-
-    `rows` holds (userid, actionType, actionTime, ...) rows that all count; the
-    order is actionTime desc, actionType desc, then `tie` ascending if given.
-    Adds:
-      rn       newest-first position within the user, from 1 (INT)
-      next_t   time of the next-older row, NULL for the oldest
-      next_v   `value` of the next-older row (when `value` is given)
-      session  session number (when `session_gap` is given): walking newest
-               first, a gap over session_gap starts a new session; 1 = newest.
+def ordered_scan(rows: DataFrame, session_gap: int | None = None, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Attach newest-first rank and the times of older neighbours to every row.
+
+    `rows` holds (userid, actionType, actionTime) rows that all count; the order
+    is actionTime desc, actionType desc. Adds:
+      rn        newest-first position within the user, from 1 (INT)
+      newest_t  time of the user's newest row
+      next_t    time of the next-older row, NULL for the oldest
+      next2_t   time of the row after that, NULL for the two oldest
+      session   session number (when `session_gap` is given): walking newest
+                first, a gap over session_gap starts a new session; 1 = newest.
     """
-    order = [F.col(TIME).desc(), F.col(TYPE).desc()]
-    if tie is not None:
-        order.append(F.col(tie).asc_nulls_last())
+    time = F.col(TIME)
     # The explicit not-null filter makes both uses of `chunked` plan identically,
     # so the shuffle of the rows by (user, chunk) runs once and is reused.
-    chunked = (rows.withColumn("_chunk", F.floor(F.col(TIME) / F.lit(chunk_seconds)))
+    chunked = (rows.withColumn("_chunk", F.floor(time / F.lit(chunk_seconds)))
                .where(F.col(USER).isNotNull() & F.col("_chunk").isNotNull()))
-    local = Window.partitionBy(USER, "_chunk").orderBy(*order)
-    carry = [TIME, TYPE] + ([value] if value else []) + ([tie] if tie and tie != value else [])
-    # Struct order follows the scan order, so max() is the newest row and min()
-    # the oldest; the tie-break runs ascending, hence its negation.
-    key_fields = [F.col(TIME).alias("_k_t"), F.col(TYPE).alias("_k_k")]
-    if tie is not None:
-        key_fields.append((-F.col(tie)).alias("_k_tie"))
-    row_key = F.struct(*key_fields, *[F.col(c).alias("_c_" + c) for c in carry])
-
-    scanned = (chunked
-               .withColumn("_lrn", F.row_number().over(local))
-               .withColumn("_lnext_t", F.lead(TIME).over(local)))
-    if value:
-        scanned = scanned.withColumn("_lnext_v", F.lead(value).over(local))
+    local = Window.partitionBy(USER, "_chunk").orderBy(time.desc(), F.col(TYPE).desc())
+    scanned = chunked.select("*", F.row_number().over(local).alias("_lrn"), F.lead(TIME).over(local).alias("_lnext"),
+                             F.lead(TIME, 2).over(local).alias("_lnext2"))
     if session_gap is not None:
-        brk = F.coalesce((F.lag(TIME).over(local) - F.col(TIME)) > session_gap, F.lit(False))
+        brk = F.coalesce((F.lag(TIME).over(local) - time) > session_gap, F.lit(False))
         scanned = (scanned.withColumn("_brk", brk.cast("int"))
                    .withColumn("_lbrk", F.sum("_brk").over(
                        local.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
 
-    summary_aggs = [F.count(F.lit(1)).alias("_n"),
-                    F.max(row_key).alias("_newest"),
-                    F.min(row_key).alias("_oldest")]
+    # Only plain maxima, minima and sums, so that the summary is a hash aggregate.
+    summary_aggs = [F.count(F.lit(1)).alias("_n"), F.max(TIME).alias("_newest"), F.min(TIME).alias("_oldest"),
+                    F.max(F.when(F.col("_lrn") == 2, time)).alias("_second")]
     if session_gap is not None:
         summary_aggs.append(F.sum("_brk").alias("_ibrk"))
     summary = scanned.groupBy(USER, "_chunk").agg(*summary_aggs)
 
     across = Window.partitionBy(USER).orderBy(F.col("_chunk").desc())
     before = across.rowsBetween(Window.unboundedPreceding, -1)
-    summary = (summary
-               .withColumn("_rows_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-               .withColumn("_older", F.lead("_newest").over(across)))
-    keep = [USER, "_chunk", "_rows_before", "_older"]
+    parts = [USER, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rows_before"),
+             F.first("_newest").over(across).alias("newest_t"), F.lead("_newest").over(across).alias("_older"),
+             F.coalesce(F.lead("_second").over(across), F.lead("_newest", 2).over(across)).alias("_older2")]
     if session_gap is not None:
-        edge = F.coalesce(
-            (F.lag("_oldest").over(across).getField("_c_" + TIME)
-             - F.col("_newest").getField("_c_" + TIME)) > session_gap,
-            F.lit(False)).cast("int")
-        summary = (summary.withColumn("_edge", edge)
-                   .withColumn("_cbrk", F.col("_ibrk") + F.col("_edge"))
-                   .withColumn("_brk_before", F.coalesce(F.sum("_cbrk").over(before), F.lit(0))))
-        keep += ["_edge", "_brk_before"]
-
-    out = scanned.join(summary.select(*keep), [USER, "_chunk"])
-    out = (out.withColumn("rn", (F.col("_rows_before") + F.col("_lrn")).cast("int"))
-           .withColumn("next_t", F.coalesce(F.col("_lnext_t"),
-                                            F.col("_older").getField("_c_" + TIME))))
-    if value:
-        out = out.withColumn("next_v", F.when(
-            F.col("_lnext_t").isNotNull(), F.col("_lnext_v")).otherwise(
-            F.col("_older").getField("_c_" + value)))
+        edge = F.coalesce((F.lag("_oldest").over(across) - F.col("_newest")) > session_gap, F.lit(False)).cast("int")
+        summary = summary.withColumn("_edge", edge)
+        parts += ["_edge", F.coalesce(F.sum(F.col("_ibrk") + F.col("_edge")).over(before), F.lit(0)).alias("_brk_before")]
+
+    joined = scanned.join(summary.select(*parts), [USER, "_chunk"])
+    added = [(F.col("_rows_before") + F.col("_lrn")).cast("int").alias("rn"), "newest_t",
+             F.coalesce("_lnext", "_older").alias("next_t"),
+             F.coalesce("_lnext2", F.when(F.col("_lnext").isNotNull(), F.col("_older")).otherwise(F.col("_older2")))
+             .alias("next2_t")]
     if session_gap is not None:
-        out = out.withColumn("session", (1 + F.col("_brk_before") + F.col("_edge")
-                                         + F.col("_lbrk")).cast("int"))
-    drop = [c for c in out.columns if c.startswith("_")]
-    return out.drop(*drop)
+        added.append((1 + F.col("_brk_before") + F.col("_edge") + F.col("_lbrk")).cast("int").alias("session"))
+    return joined.select(*rows.columns, *added)
 
 
 def valid_rows(actions: DataFrame, selected: Column | None = None) -> DataFrame:

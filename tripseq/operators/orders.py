@@ -3,7 +3,8 @@
 All of them are one group by user (partial aggregation first), except the
 recent-order statistics, which rank orders with a window limit of at most four
 rows per user, and the place histograms, which expand each user's counts over
-the blocks of the place vocabulary.
+the blocks of the place vocabulary. The `..._columns` functions return the
+aggregates alone, so that a table with many features groups the orders once.
 """
 
 from __future__ import annotations
@@ -28,30 +29,36 @@ def _premium() -> Column:
     return F.col(OTYPE) == PREMIUM
 
 
+def type_mix_columns() -> list[Column]:
+    count, premium = F.count(F.lit(1)), F.count(F.when(_premium(), F.lit(1)))
+    return [count.alias("order_count"), premium.alias("premium_count"), (count - premium).alias("plain_count"),
+            (premium / count).alias("premium_share"), ((count - premium) / count).alias("plain_share")]
+
+
 def order_type_mix(orders: DataFrame) -> DataFrame:
     """Order count, premium and plain counts, and their shares."""
-    agg = orders.groupBy(USER).agg(F.count(F.lit(1)).alias("order_count"),
-                                   F.count(F.when(_premium(), F.lit(1))).alias("premium_count"))
-    return agg.select(USER, "order_count", "premium_count",
-                      (F.col("order_count") - F.col("premium_count")).alias("plain_count"),
-                      (F.col("premium_count") / F.col("order_count")).alias("premium_share"),
-                      ((F.col("order_count") - F.col("premium_count")) / F.col("order_count"))
-                      .alias("plain_share"))
+    return orders.groupBy(USER).agg(*type_mix_columns())
 
 
 PLACES = ("city", "country", "continent")
 
 
+def place_count_columns() -> list[Column]:
+    return [F.count(p).alias(f"{p}_count") for p in PLACES]
+
+
 def order_place_counts(orders: DataFrame) -> DataFrame:
     """Non-null counts (not distinct counts) of city, country and continent."""
-    return orders.groupBy(USER).agg(*[F.count(p).alias(f"{p}_count") for p in PLACES])
+    return orders.groupBy(USER).agg(*place_count_columns())
+
+
+def premium_place_count_columns() -> list[Column]:
+    return [F.sum(F.when(_premium(), F.col(p).isNotNull().cast("long"))).alias(f"{p}_count") for p in PLACES]
 
 
 def premium_place_counts(orders: DataFrame) -> DataFrame:
     """Non-null place counts over premium orders; NULL for a user without premium orders."""
-    return orders.groupBy(USER).agg(*[
-        F.sum(F.when(_premium(), F.col(p).isNotNull().cast("long"))).alias(f"{p}_count")
-        for p in PLACES])
+    return orders.groupBy(USER).agg(*premium_place_count_columns())
 
 
 def place_histogram(orders: DataFrame, place: str) -> DataFrame:
@@ -78,13 +85,12 @@ def place_histogram(orders: DataFrame, place: str) -> DataFrame:
                     .cast("long").alias("orders")))
 
 
-def place_histogram_wide(orders: DataFrame, place: str, max_values: int = 1000) -> DataFrame:
-    """place_histogram as one column per place (`<place>_<i>`, i = position in sorted order).
+def place_columns(orders: DataFrame, place: str, max_values: int = 1000) -> list[Column]:
+    """place_histogram as one aggregate per place (`<place>_<i>`, i = position in sorted order).
 
     Columns need names, so at most `max_values` places get one of their own: those
     with the most orders, ties by name. The orders of all other places, if there
-    are any, are counted together in `<place>_other`. The counts are one group by user with partial
-    aggregation.
+    are any, are counted together in `<place>_other`.
     """
     ranked = (orders.where(F.col(place).isNotNull()).groupBy(place).agg(F.count(F.lit(1)).alias("_n"))
               .orderBy(F.desc("_n"), place).limit(max_values + 1))
@@ -93,7 +99,7 @@ def place_histogram_wide(orders: DataFrame, place: str, max_values: int = 1000)
     counts = [F.count(F.when(F.col(place) == v, F.lit(1))).alias(f"{place}_{i}") for i, v in enumerate(own)]
     if len(values) > max_values:
         counts.append(F.count(F.when(~F.col(place).isin(own), F.lit(1))).alias(f"{place}_other"))
-    return orders.groupBy(USER).agg(*counts)
+    return counts
 
 
 def order_country_histogram(orders: DataFrame) -> DataFrame:
@@ -104,30 +110,40 @@ def order_continent_histogram(orders: DataFrame) -> DataFrame:
     return place_histogram(orders, "continent")
 
 
+def order_time_columns(types=(0, 1)) -> list[Column]:
+    return [stat for t in types
+            for stat in summary_stats(F.when(F.col(OTYPE) == t, F.col(OTIME)), f"type{t}_time", TIME_STATS)]
+
+
 def order_time_stats_by_type(orders: DataFrame, types=(0, 1)) -> DataFrame:
     """Statistics of order times for each order type separately."""
-    aggs = []
-    for t in types:
-        aggs += summary_stats(F.when(F.col(OTYPE) == t, F.col(OTIME)), f"type{t}_time", TIME_STATS)
-    return orders.groupBy(USER).agg(*aggs)
+    return orders.groupBy(USER).agg(*order_time_columns(types))
 
 
 def _order_key() -> Column:
     return F.when(F.col(OTIME).isNotNull(), F.struct(OTIME, OID, OTYPE))
 
 
+def _order_columns(order: Column, edge: str) -> list[Column]:
+    return [order.getField(field).alias(f"{edge}_{name}") for field, name in ((OID, "id"), (OTIME, "time"), (OTYPE, "type"))]
+
+
+def last_order_columns() -> list[Column]:
+    return _order_columns(F.max(_order_key()), "last")
+
+
+def first_order_columns() -> list[Column]:
+    return _order_columns(F.min(_order_key()), "first")
+
+
 def last_order(orders: DataFrame) -> DataFrame:
     """Id, time and type of the latest order (highest time, then highest id)."""
-    agg = orders.groupBy(USER).agg(F.max(_order_key()).alias("_o"))
-    return agg.select(USER, F.col(f"_o.{OID}").alias("last_id"), F.col(f"_o.{OTIME}").alias("last_time"),
-                      F.col(f"_o.{OTYPE}").alias("last_type"))
+    return orders.groupBy(USER).agg(*last_order_columns())
 
 
 def first_order(orders: DataFrame) -> DataFrame:
     """Id, time and type of the earliest order (lowest time, then lowest id)."""
-    agg = orders.groupBy(USER).agg(F.min(_order_key()).alias("_o"))
-    return agg.select(USER, F.col(f"_o.{OID}").alias("first_id"), F.col(f"_o.{OTIME}").alias("first_time"),
-                      F.col(f"_o.{OTYPE}").alias("first_type"))
+    return orders.groupBy(USER).agg(*first_order_columns())
 
 
 def recent_order_stats(orders: DataFrame, windows=(2, 3, 4)) -> DataFrame:
@@ -151,11 +167,14 @@ def last_order_date_parts(orders: DataFrame) -> DataFrame:
     return agg.select(USER, *date_parts(F.col("_t")))
 
 
+def premium_date_columns() -> list[Column]:
+    t = F.when(_premium(), F.col(OTIME))
+    return date_parts(F.max(t), "last_") + date_parts(F.min(t), "first_")
+
+
 def premium_order_date_parts(orders: DataFrame) -> DataFrame:
     """UTC year, month and day of the latest and of the earliest premium order."""
-    t = F.when(_premium(), F.col(OTIME))
-    agg = orders.groupBy(USER).agg(F.max(t).alias("_l"), F.min(t).alias("_f"))
-    return agg.select(USER, *date_parts(F.col("_l"), "last_"), *date_parts(F.col("_f"), "first_"))
+    return orders.groupBy(USER).agg(*premium_date_columns())
 
 
 def comment_rating_totals(reviews: DataFrame) -> DataFrame:

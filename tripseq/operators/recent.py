@@ -40,6 +40,11 @@ r AS (
 """
 
 
+def recency_window(*partition: str):
+    """Newest first within a user (and further columns), with rows whose `_sel` is false at the end."""
+    return Window.partitionBy(USER, *partition).orderBy(F.col(SEL).desc(), F.col(TIME).desc(), F.col(TYPE).desc())
+
+
 def ranked_recent(actions: DataFrame, w: int, selected: Column | None = None,
                   partition: list[str] | None = None, keep: list[str] | None = None):
     """Rank each user's selected actions newest first and keep the w newest.
@@ -52,9 +57,8 @@ def ranked_recent(actions: DataFrame, w: int, selected: Column | None = None,
     cond = is_valid_action()
     if selected is not None:
         cond = cond & F.coalesce(selected, F.lit(False))
-    parts = [USER] + list(partition or [])
     cols = list(dict.fromkeys([USER, TYPE, TIME] + list(partition or []) + list(keep or [])))
-    win = Window.partitionBy(*parts).orderBy(F.col(SEL).desc(), F.col(TIME).desc(), F.col(TYPE).desc())
+    win = recency_window(*(partition or []))
     ranked = (actions.select(*cols, cond.alias(SEL))
               .withColumn(RN, F.row_number().over(win))
               .where(F.col(RN) <= w))
@@ -84,7 +88,7 @@ def _lead_ok(win, n: int = 1) -> Column:
     return F.coalesce(F.lead(SEL, n).over(win), F.lit(False))
 
 
-def _lead_diff(value: str, win, n: int = 1) -> Column:
+def lead_difference(value: str, win, n: int = 1) -> Column:
     """value minus the n-th next-older row's value, NULL when that row is missing."""
     return F.when(_lead_ok(win, n), F.col(value) - F.lead(value, n).over(win))
 
@@ -99,7 +103,7 @@ def recent_gaps(actions: DataFrame, w: int = 6, selected: Column | None = None,
                 name: str = "gap") -> DataFrame:
     """gap_i = t_i - t_(i+1) over the newest w valid actions, for i = 1..w-1."""
     ranked, win = ranked_recent(actions, w, selected)
-    gap = _lead_diff(TIME, win)
+    gap = lead_difference(TIME, win)
     return (ranked.withColumn("_gap", gap).groupBy(USER)
             .agg(*slot_columns(F.col("_gap"), F.col(RN), w - 1, name)))
 
@@ -112,15 +116,20 @@ def recent_gaps_by_type(actions: DataFrame, ttype: int = 5, w: int = 6) -> DataF
 TYPE_GROUPS = {"browse": (2, 3, 4), "funnel": (5, 6, 7, 8, 9)}
 
 
-def recent_gaps_by_type_group(actions: DataFrame, w: int = 6, groups=None) -> DataFrame:
-    """recent_gaps within each named group of types, in one ranking partitioned by group."""
-    groups = groups or TYPE_GROUPS
+def group_of_type(groups: dict[str, tuple]) -> Column:
+    """Name of the group that holds the action's type, NULL if none does."""
     grp = F.lit(None).cast("string")
     for gname, members in reversed(list(groups.items())):
         grp = F.when(F.col(TYPE).isin(*members), F.lit(gname)).otherwise(grp)
-    prepared = actions.withColumn("_grp", grp)
+    return grp
+
+
+def recent_gaps_by_type_group(actions: DataFrame, w: int = 6, groups=None) -> DataFrame:
+    """recent_gaps within each named group of types, in one ranking partitioned by group."""
+    groups = groups or TYPE_GROUPS
+    prepared = actions.withColumn("_grp", group_of_type(groups))
     ranked, win = ranked_recent(prepared, w, F.col("_grp").isNotNull(), partition=["_grp"])
-    ranked = ranked.withColumn("_gap", _lead_diff(TIME, win))
+    ranked = ranked.withColumn("_gap", lead_difference(TIME, win))
     aggs = []
     for gname in groups:
         aggs += slot_columns(F.col("_gap"), F.col(RN), w - 1, f"{gname}_gap",
@@ -131,7 +140,7 @@ def recent_gaps_by_type_group(actions: DataFrame, w: int = 6, groups=None) -> Da
 def recent_type_deltas(actions: DataFrame, w: int = 6) -> DataFrame:
     """delta_i = k_i - k_(i+1): type codes of consecutive recent actions as numbers."""
     ranked, win = ranked_recent(actions, w)
-    delta = _lead_diff(TYPE, win).cast("long")
+    delta = lead_difference(TYPE, win).cast("long")
     return (ranked.withColumn("_d", delta).groupBy(USER)
             .agg(*slot_columns(F.col("_d"), F.col(RN), w - 1, "delta")))
 
@@ -139,7 +148,7 @@ def recent_type_deltas(actions: DataFrame, w: int = 6) -> DataFrame:
 def recent_lag2_gaps(actions: DataFrame, w: int = 6) -> DataFrame:
     """lag2_i = t_i - t_(i+2) for i = 1..w-2."""
     ranked, win = ranked_recent(actions, w)
-    return (ranked.withColumn("_d", _lead_diff(TIME, win, 2)).groupBy(USER)
+    return (ranked.withColumn("_d", lead_difference(TIME, win, 2)).groupBy(USER)
             .agg(*slot_columns(F.col("_d"), F.col(RN), w - 2, "lag2")))
 
 
@@ -167,7 +176,7 @@ def second_differences_by_type(actions: DataFrame, w: int = 6) -> DataFrame:
 def recent_difference_stats(actions: DataFrame, k: int = 5) -> DataFrame:
     """Statistics of the newest k first differences and newest k second differences."""
     ranked, win = ranked_recent(actions, k + 2)
-    ranked = (ranked.withColumn("_g", F.when(F.col(RN) <= k, _lead_diff(TIME, win)))
+    ranked = (ranked.withColumn("_g", F.when(F.col(RN) <= k, lead_difference(TIME, win)))
               .withColumn("_d", F.when(F.col(RN) <= k, _second_difference(win))))
     return ranked.groupBy(USER).agg(*summary_stats(F.col("_g"), "gap", GAP_STATS),
                                     *summary_stats(F.col("_d"), "diff2", GAP_STATS))
@@ -255,24 +264,31 @@ def recent_time_stats(actions: DataFrame, w: int = 6, compat: bool = False) -> D
     return _recent_stats(actions, w, TIME, "time", compat)
 
 
-def _type_counts(sel: Column, types) -> list[Column]:
+def type_counts(sel: Column, types) -> list[Column]:
     return [F.sum(F.when(sel & (F.col(TYPE) == k), F.lit(1))).alias(f"type{k}_count")
             for k in types]
 
 
+def type_shares(sel: Column, types) -> list[Column]:
+    n = F.sum(F.when(sel, F.lit(1)))
+    return [(F.sum(F.when(sel & (F.col(TYPE) == k), F.lit(1))) / n).alias(f"type{k}_share") for k in types]
+
+
 def recent_type_histogram(actions: DataFrame, w: int = 6, types=ACTION_TYPES) -> DataFrame:
     """Count of each type among the w newest valid actions; NULL, not 0, when absent."""
     ranked, _ = ranked_recent(actions, w)
-    return ranked.groupBy(USER).agg(*_type_counts(F.col(SEL), types))
+    return ranked.groupBy(USER).agg(*type_counts(F.col(SEL), types))
 
 
 def recent_type_user_share(actions: DataFrame, w: int = 6, types=ACTION_TYPES) -> DataFrame:
     """Share of the user's window taken by each type; NULL when the type is absent."""
     ranked, _ = ranked_recent(actions, w)
-    n = F.sum(F.when(F.col(SEL), F.lit(1)))
-    return ranked.groupBy(USER).agg(*[
-        (F.sum(F.when(F.col(SEL) & (F.col(TYPE) == k), F.lit(1))) / n).alias(f"type{k}_share")
-        for k in types])
+    return ranked.groupBy(USER).agg(*type_shares(F.col(SEL), types))
+
+
+def recent_type_totals(hist: DataFrame, types=ACTION_TYPES) -> Column:
+    """Struct of all users' window counts of each type (t1, t2, ...), as one scalar subquery."""
+    return hist.select(F.struct(*[F.sum(f"type{k}_count").alias(f"t{k}") for k in types])).scalar()
 
 
 def recent_type_population_share(actions: DataFrame, w: int = 6, types=ACTION_TYPES) -> DataFrame:
@@ -282,7 +298,7 @@ def recent_type_population_share(actions: DataFrame, w: int = 6, types=ACTION_TY
     division needs neither a cross join nor a global window.
     """
     hist = recent_type_histogram(actions, w, types)
-    totals = hist.select(F.struct(*[F.sum(f"type{k}_count").alias(f"t{k}") for k in types])).scalar()
+    totals = recent_type_totals(hist, types)
     return hist.select(USER, *[
         (F.col(f"type{k}_count") / totals.getField(f"t{k}")).alias(f"type{k}_share")
         for k in types])
