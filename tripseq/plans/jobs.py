@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripseq.operators import anchored as A
 from tripseq.operators import cross as C
 from tripseq.operators import history as H
+from tripseq.operators import journeys as J
 from tripseq.operators import orders as O
 from tripseq.operators import recent as R
 from tripseq.operators import sessions as S
@@ -109,6 +110,7 @@ def gaps_before_last_premium(spark, root): return A.gaps_before_last_premium(_ac
 def time_stats_before_last_premium(spark, root): return A.time_stats_before_last_premium(_actions(spark, root), _orders(spark, root))
 def type_counts_before_last_premium(spark, root): return A.type_counts_before_last_premium(_actions(spark, root), _orders(spark, root))
 def last_days_stats(spark, root): return A.last_days_stats(_actions(spark, root))
+def order_journeys(spark, root): return J.order_journeys(_actions(spark, root), _orders(spark, root))
 
 
 # Cross features over the modelling users.
