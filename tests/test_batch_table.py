@@ -1,0 +1,51 @@
+"""Tables that batches add to: reads combine all batches, merged folders replace older ones, replays add nothing."""
+
+from pyspark.sql import functions as F
+
+from tripseq.streaming.batch_table import BatchTable, first_merged
+
+
+def _sums(folder):
+    return BatchTable(str(folder), "userid bigint, n bigint",
+                      lambda rows: rows.groupBy("userid").agg(F.sum("n").alias("n")))
+
+
+def _rows(spark, table):
+    return sorted(tuple(r) for r in table.read(spark).collect())
+
+
+def test_merged_folders_cover_all_batches_once():
+    for newest in range(200):
+        covered, last = [], newest
+        while last >= 0:
+            covered += range(first_merged(last), last + 1)
+            last = first_merged(last) - 1
+        assert sorted(covered) == list(range(newest + 1))
+
+
+def test_reads_combine_all_batches(spark, tmp_path):
+    table = _sums(tmp_path / "t")
+    assert _rows(spark, table) == []
+    for batch in range(10):
+        table.add(spark.createDataFrame([(1, 1), (batch, 10)], "userid bigint, n bigint"), batch)
+    assert _rows(spark, table) == [(b, 20 if b == 1 else 10) for b in range(10)]
+    assert len(table.superseded(spark)) == 7
+
+
+def test_replayed_batch_adds_nothing(spark, tmp_path):
+    table = _sums(tmp_path / "t")
+    rows = spark.createDataFrame([(1, 1), (2, 5)], "userid bigint, n bigint")
+    table.add(rows, 0)
+    table.add(rows, 0)
+    assert _rows(spark, table) == [(1, 1), (2, 5)]
+
+
+def test_unfinished_attempt_is_ignored(spark, tmp_path):
+    table = _sums(tmp_path / "t")
+    rows = spark.createDataFrame([(1, 1)], "userid bigint, n bigint")
+    broken = tmp_path / "t" / "batch=000000000000" / "0"
+    rows.write.parquet(str(broken))
+    (broken / "_SUCCESS").unlink()
+    assert _rows(spark, table) == []
+    table.add(rows, 0)
+    assert _rows(spark, table) == [(1, 1)]

@@ -1 +1 @@
-"""Structured Streaming jobs over the action log, with restart-safe upserted tables."""
+"""Structured Streaming jobs over the action log, with restart-safe tables."""

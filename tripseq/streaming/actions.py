@@ -2,14 +2,12 @@
 
 The source is a folder of Parquet files with the `user_actions` schema that
 grows as rows arrive; Spark's file source takes new files in modification
-order, `files_per_batch` at a time, so batches follow arrival. Rows may be
-up to 30 days late and none is dropped: no watermark discards data.
+order, so batches follow arrival. Rows may be up to 30 days late and none is
+dropped: no watermark discards data.
 
-Each job keeps its result in a bucketed upsert table (`streaming.upsert`)
-and its progress in a checkpoint folder. Every value a batch upserts is
-absolute (a total from the streaming state, or a recomputation from stored
-history), so a batch replayed after a restart writes the same rows again:
-no loss, no repeats.
+Each batch is reduced on its own and added to a table whose reads combine the
+batches (`streaming.batch_table`). Counts add up, earliest arrivals and newest
+times merge, so late rows need no state and no rewrite of what is stored.
 
 The runners use `trigger(availableNow=True)`: they take everything that has
 arrived and stop, which suits scheduled runs; the same query with a
@@ -18,166 +16,129 @@ processing-time trigger runs continuously.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tripseq.functions.columns import TIME, TYPE, USER, is_valid_action
 from tripseq.operators.sessions import SESSION_GAP, sessionize
 from tripseq.sources.ingest import validate_actions
 from tripseq.sources.tables import USER_ACTIONS
-from tripseq.streaming import upsert as U
+from tripseq.streaming.batch_table import BatchTable
 
-# Large keyed state lives on local disk in RocksDB rather than in the JVM heap.
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+FILES_PER_BATCH = 1000
 
 
-def action_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """The landing folder as an unbounded stream of raw action rows, by schema."""
-    return (spark.readStream.schema(USER_ACTIONS).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing))
+def run_batches(spark: SparkSession, landing: str, checkpoint: str, add: Callable[[DataFrame, int], None],
+                files_per_batch: int = FILES_PER_BATCH) -> None:
+    """Pass all files that arrived in `landing` since the last run to `add`, in batches."""
+    rows = spark.readStream.schema(USER_ACTIONS).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    query = (rows.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, None) in (None, ""):
-        spark.conf.set(key, ROCKSDB)
+# --- Clean ingest -----------------------------------------------------------
 
+def _distinct_actions(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(USER, TYPE, TIME).agg(F.sum("copies").alias("copies"),
+                                              F.min("first_arrived").alias("first_arrived"))
 
-def _run(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
 
+def clean_table(out_base: str) -> BatchTable:
+    """One row per distinct good action, with its copies and first arrival."""
+    return BatchTable(f"{out_base}/actions_clean", "userid bigint, actionType int, actionTime bigint, "
+                      "copies bigint, first_arrived timestamp", _distinct_actions)
 
-# --- Clean ingest -----------------------------------------------------------
 
-CLEAN_KEY = [USER, TYPE, TIME]
+def quarantine_table(out_base: str) -> BatchTable:
+    """Every bad row as it came, with the reason."""
+    return BatchTable(f"{out_base}/actions_quarantine", "userid bigint, actionType int, actionTime bigint, "
+                      "arrived_at timestamp, reason string")
 
 
 def run_action_ingest(spark: SparkSession, landing: str, out_base: str, checkpoints: str,
-                      files_per_batch: int = 1) -> None:
-    """Validate the stream; quarantine bad rows, keep one clean row per distinct action.
-
-    Two queries over the same source. Bad rows go to an append-only Parquet
-    quarantine through Spark's file sink, whose commit log writes each row once.
-    Good rows feed a streaming aggregate per (user, type, time) with copies and
-    first arrival; in update mode each batch emits the new totals of the keys it
-    changed, and those replace the keys' rows in the clean table.
-    """
-    _use_rocksdb(spark)
-    checked = validate_actions(action_stream(spark, landing, files_per_batch))
-    quarantine = (checked.quarantine.writeStream.format("parquet")
-                  .option("path", f"{out_base}/actions_quarantine")
-                  .option("checkpointLocation", f"{checkpoints}/quarantine")
-                  .trigger(availableNow=True).start())
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        U.upsert(batch.sparkSession, batch, out_base, "actions_clean", CLEAN_KEY, batch_id)
-
-    clean = (checked.clean.writeStream.outputMode("update").foreachBatch(merge)
-             .option("checkpointLocation", f"{checkpoints}/clean")
-             .trigger(availableNow=True).start())
-    _run(quarantine)
-    _run(clean)
+                      files_per_batch: int = FILES_PER_BATCH) -> None:
+    """Validate the stream: bad rows go to the quarantine, good ones to the clean table."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        checked = validate_actions(batch)
+        quarantine_table(out_base).add(checked.quarantine, batch_id)
+        clean_table(out_base).add(checked.clean, batch_id)
+
+    run_batches(spark, landing, f"{checkpoints}/clean", add, files_per_batch)
 
 
 def clean_actions(spark: SparkSession, out_base: str) -> DataFrame:
     """The clean action table as of the last committed batch."""
-    schema = "userid bigint, actionType int, actionTime bigint, copies bigint, first_arrived timestamp"
-    got = U.read_current(spark, out_base, "actions_clean", schema=schema)
-    return got if got is not None else spark.createDataFrame([], schema)
+    return clean_table(out_base).read(spark)
 
 
 def quarantined_actions(spark: SparkSession, out_base: str) -> DataFrame:
-    return spark.read.parquet(f"{out_base}/actions_quarantine")
+    return quarantine_table(out_base).read(spark)
 
 
 # --- Recent gaps ------------------------------------------------------------
 
-def _top_times(w: int):
-    """applyInPandasWithState function: state = the user's w newest valid times."""
+def newest_times(actions: DataFrame, w: int) -> DataFrame:
+    """Per user an array of up to w newest valid times, empty without any.
 
-    def update(key, batches, state):
-        times = list(state.get[0]) if state.exists else []
-        for pdf in batches:
-            ok = pdf["_ok"].to_numpy(dtype=bool)
-            if ok.any():
-                times.extend(pdf["actionTime"].to_numpy()[ok].astype(np.int64).tolist())
-        newest = sorted(times, reverse=True)[:w]
-        state.update((newest,))
-        gaps = [newest[i] - newest[i + 1] if i + 1 < len(newest) else None for i in range(w - 1)]
-        row = {USER: [int(key[0])]}
-        for i, g in enumerate(gaps, 1):
-            row[f"gap_{i}"] = pd.array([g], dtype="Int64")
-        yield pd.DataFrame(row)
+    The rank limit also applies before the shuffle, so a very active user sends w rows from each task.
+    """
+    rank = F.row_number().over(Window.partitionBy(USER).orderBy(F.col(TIME).desc_nulls_last()))
+    return (actions.select(USER, F.when(is_valid_action(), F.col(TIME)).alias(TIME))
+            .withColumn("rank", rank).where(F.col("rank") <= w)
+            .groupBy(USER).agg(F.collect_list(TIME).alias("times")))
 
-    return update
 
+def recent_times_table(out_base: str, w: int) -> BatchTable:
+    """Each user's w newest valid times, newest first."""
 
-def run_recent_gaps(spark: SparkSession, landing: str, out_base: str, checkpoints: str, w: int = 6,
-                    files_per_batch: int = 1) -> None:
-    """Keep gap_1..gap_(w-1) of every user current as actions arrive.
+    def combine(rows: DataFrame) -> DataFrame:
+        times = F.sort_array(F.flatten(F.collect_list("times")), asc=False)
+        return rows.groupBy(USER).agg(F.slice(times, 1, w).alias("times"))
 
-    Per user the state is the w newest valid times (a bounded list, merged with
-    each batch's rows), so late rows land in their true position. Each batch
-    emits the touched users' gaps, which replace their rows in the table.
-    Users whose rows are all invalid keep an empty state and a row of NULLs.
-    """
-    _use_rocksdb(spark)
-    rows = action_stream(spark, landing, files_per_batch).select(
-        USER, TIME, is_valid_action().alias("_ok"))
-    out_schema = ", ".join([f"{USER} bigint"] + [f"gap_{i} bigint" for i in range(1, w)])
-    gaps = rows.groupBy(USER).applyInPandasWithState(
-        _top_times(w), out_schema, "times array<bigint>", "Update", GroupStateTimeout.NoTimeout)
+    return BatchTable(f"{out_base}/recent_times_{w}", "userid bigint, times array<bigint>", combine)
+
+
+def run_recent_gaps(spark: SparkSession, landing: str, out_base: str, checkpoints: str, w: int = 6,
+                    files_per_batch: int = FILES_PER_BATCH) -> None:
+    """Keep the times behind gap_1..gap_(w-1) of every user current; late rows land in their true position."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        U.upsert(batch.sparkSession, batch, out_base, "recent_gaps", [USER], batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        recent_times_table(out_base, w).add(newest_times(batch, w), batch_id)
 
-    _run(gaps.writeStream.outputMode("update").foreachBatch(merge)
-         .option("checkpointLocation", f"{checkpoints}/recent_gaps")
-         .trigger(availableNow=True).start())
+    run_batches(spark, landing, f"{checkpoints}/recent_gaps_{w}", add, files_per_batch)
 
 
 def recent_gaps_table(spark: SparkSession, out_base: str, w: int = 6) -> DataFrame:
-    schema = ", ".join([f"{USER} bigint"] + [f"gap_{i} bigint" for i in range(1, w)])
-    got = U.read_current(spark, out_base, "recent_gaps", schema=schema)
-    return got if got is not None else spark.createDataFrame([], schema)
+    """gap_1..gap_(w-1) of every user seen so far, NULL where the user has too few valid actions."""
+    gaps = [(F.get("times", F.lit(i - 1)) - F.get("times", F.lit(i))).alias(f"gap_{i}") for i in range(1, w)]
+    return recent_times_table(out_base, w).read(spark).select(USER, *gaps)
 
 
 # --- Sessions ---------------------------------------------------------------
 
+def session_actions_table(out_base: str) -> BatchTable:
+    """Every valid action."""
+    return BatchTable(f"{out_base}/session_actions", "userid bigint, actionType int, actionTime bigint")
+
+
 def run_sessionize(spark: SparkSession, landing: str, out_base: str, checkpoints: str,
-                   session_gap: int = SESSION_GAP, files_per_batch: int = 1) -> None:
-    """Keep every valid action's newest-first rank and session number current.
-
-    A late row can merge or split sessions and shifts the ranks of all older
-    rows, so a batch recomputes the full history of the users it touches:
-    it first stores its valid rows (under its batch id, so a replay rewrites
-    the same folder), then sessionizes the stored rows of those users with the
-    skew-safe ordered scan and replaces their rows in the session table.
+                   files_per_batch: int = FILES_PER_BATCH) -> None:
+    """Keep the actions behind `sessions_table` current."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        session_actions_table(out_base).add(batch.where(is_valid_action()).select(USER, TYPE, TIME), batch_id)
+
+    run_batches(spark, landing, f"{checkpoints}/sessions", add, files_per_batch)
+
+
+def sessions_table(spark: SparkSession, out_base: str, session_gap: int = SESSION_GAP) -> DataFrame:
+    """Every valid action with its newest-first rank and session number, as of the last committed batch.
+
+    Numbers count from the newest action, so each new action shifts those of all older ones of its user. Stored
+    numbers would have to be rewritten with every batch; they are given here instead, in one ordered scan.
     """
-    history = f"{out_base}/session_actions"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        valid = batch.where(is_valid_action()).select(USER, TYPE, TIME)
-        valid.write.mode("overwrite").parquet(f"{history}/batch={batch_id:012d}")
-        users = batch.select(USER).distinct()
-        stored = (s.read.schema("userid bigint, actionType int, actionTime bigint, batch long")
-                  .parquet(history).where(F.col("batch") <= batch_id).drop("batch"))
-        touched = stored.join(users, USER, "left_semi")
-        U.upsert(s, sessionize(touched, session_gap), out_base, "sessions", [USER, "rn"], batch_id,
-                 replace_by=[USER])
-
-    _run(action_stream(spark, landing, files_per_batch).writeStream.foreachBatch(merge)
-         .option("checkpointLocation", f"{checkpoints}/sessions")
-         .trigger(availableNow=True).start())
-
-
-def sessions_table(spark: SparkSession, out_base: str) -> DataFrame:
-    schema = "userid bigint, rn int, actionType int, actionTime bigint, session int"
-    got = U.read_current(spark, out_base, "sessions", schema=schema)
-    return got if got is not None else spark.createDataFrame([], schema)
+    return sessionize(session_actions_table(out_base).read(spark), session_gap)

@@ -1,0 +1,96 @@
+"""Tables that streaming batches add to: a batch writes only its own rows, and a read combines what was written.
+
+Layout: `<folder>/batch=<id>/<attempt>/part-*.parquet`. Every eighth batch also
+takes in the seven before it, every 64th batch the 63 before it, and so on. A
+table of n batches is therefore read from some 7 * log8(n) folders, and a row is
+rewritten log8(n) times in all, however many users a batch touches.
+
+An attempt counts once Spark's `_SUCCESS` marker exists. A batch that is
+replayed after a restart finds its committed attempt and leaves it, so replays
+add nothing twice. Nothing is overwritten or deleted; `superseded` lists the
+folders that no later read needs.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+MERGE_EVERY = 8
+_BATCH = re.compile(r"^batch=(\d+)$")
+
+
+def first_merged(batch_id: int, merge_every: int = MERGE_EVERY) -> int:
+    """The oldest batch whose rows the folder of `batch_id` holds."""
+    width = 1
+    while (batch_id + 1) % (width * merge_every) == 0:
+        width *= merge_every
+    return batch_id + 1 - width
+
+
+def _children(spark: SparkSession, folder: str) -> dict[str, str]:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return {}
+    return {s.getPath().getName(): s.getPath().toString() for s in fs.listStatus(path)}
+
+
+@dataclass(frozen=True)
+class BatchTable:
+    """A table in `folder`. `combine` reduces rows of any batches; doing so in several steps must change nothing."""
+
+    folder: str
+    schema: str
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def _batches(self, spark: SparkSession) -> dict[int, str]:
+        found = ((_BATCH.match(name), path) for name, path in _children(spark, self.folder).items())
+        return {int(m.group(1)): path for m, path in found if m}
+
+    def _committed(self, spark: SparkSession, batch_folder: str) -> str | None:
+        attempts = sorted(_children(spark, batch_folder).values())
+        return next((a for a in attempts if "_SUCCESS" in _children(spark, a)), None)
+
+    def _parts(self, spark: SparkSession, last: int, first: int = 0) -> Iterator[str]:
+        """Folders that together hold the batches `first` to `last`, newest first."""
+        batches = self._batches(spark)
+        while last >= first:
+            part = self._committed(spark, batches[last]) if last in batches else None
+            if part is None:
+                raise FileNotFoundError(f"batch {last} of {self.folder} is missing")
+            yield part
+            last = first_merged(last) - 1
+
+    def _newest(self, spark: SparkSession) -> int:
+        batches = self._batches(spark)
+        return next((b for b in sorted(batches, reverse=True) if self._committed(spark, batches[b])), -1)
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a streaming batch; a batch that was added before is left as it is."""
+        spark = rows.sparkSession
+        target = f"{self.folder}/batch={batch_id:012d}"
+        if self._committed(spark, target):
+            return
+        older = list(self._parts(spark, batch_id - 1, first_merged(batch_id)))
+        if older:
+            rows = spark.read.schema(self.schema).parquet(*older).unionByName(rows)
+        self.combine(rows).write.parquet(f"{target}/{uuid.uuid4().hex}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table as of the newest committed batch."""
+        parts = list(self._parts(spark, self._newest(spark)))
+        if not parts:
+            return spark.createDataFrame([], self.schema)
+        return self.combine(spark.read.schema(self.schema).parquet(*parts))
+
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """Batch folders whose rows a newer folder holds too, for a clean-up job to remove."""
+        newest = self._newest(spark)
+        needed = set(self._parts(spark, newest))
+        return [path for batch, path in sorted(self._batches(spark).items())
+                if batch <= newest and self._committed(spark, path) not in needed]
