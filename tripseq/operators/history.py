@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripseq.functions.columns import ACTION_TYPES, TIME, TYPE, USER, is_valid_action
 from tripseq.functions.dates import utc_date
 from tripseq.functions.stats import GAP_STATS, TIME_STATS, summary_stats
+from tripseq.operators.medians import MEDIAN_TIME, with_median_times
 from tripseq.operators.ordered import ordered_scan, valid_rows, with_spine
 from tripseq.operators.recent import VALID_ACTIONS_CTE, _stats_sql
 
@@ -103,8 +104,8 @@ def first_last_action_type(actions: DataFrame) -> DataFrame:
 
 def action_time_stats_by_type(actions: DataFrame) -> DataFrame:
     """Per (user, type) with valid actions: count and statistics of the action times."""
-    return (valid_rows(actions).groupBy(USER, TYPE)
-            .agg(F.count(TIME).alias("n"), *summary_stats(F.col(TIME), "time", TIME_STATS)))
+    return (with_median_times(valid_rows(actions), [USER, TYPE], actions).groupBy(USER, TYPE)
+            .agg(F.count(TIME).alias("n"), *summary_stats(F.col(TIME), "time", TIME_STATS, F.col(MEDIAN_TIME))))
 
 
 def last_time_by_type(actions: DataFrame, types=ACTION_TYPES) -> DataFrame:
