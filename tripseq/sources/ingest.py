@@ -95,8 +95,11 @@ def validate_reviews(reviews: DataFrame, orders: DataFrame) -> Ingested:
     tagged = reviews.withColumn("reason", _reason([(r.isNotNull() & ((r < 1) | (r > 5)), "rating_out_of_range")]))
     collapsed = (tagged.where(F.col("reason").isNull()).groupBy(*REVIEW_COLUMNS)
                  .agg(F.count(F.lit(1)).alias("copies")))
-    known = orders.where(F.col("orderid").isNotNull()).select("orderid").distinct().withColumn("_known", F.lit(True))
-    clean = (collapsed.join(known, "orderid", "left")
+    # Reviews without an order match nothing; the second key only keeps them from meeting in one task.
+    spread = F.when(F.col("orderid").isNull(), F.xxhash64("userid")).otherwise(0)
+    known = (orders.where(F.col("orderid").isNotNull()).select("orderid").distinct()
+             .select("orderid", F.lit(0).cast("long").alias("_spread"), F.lit(True).alias("_known")))
+    clean = (collapsed.withColumn("_spread", spread).join(known, ["orderid", "_spread"], "left")
              .select(*REVIEW_COLUMNS, "copies", F.coalesce(F.col("_known"), F.lit(False)).alias("has_order")))
     return Ingested(clean, tagged.where(F.col("reason").isNotNull()))
 
