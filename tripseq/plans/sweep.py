@@ -6,8 +6,8 @@ type (`store.table_name`). The sweep does the expensive work once:
 * last-N families read one checkpointed frame of each user's newest actions
   per type, up to the largest window of any grid (`recent.newest_per_type`);
   a grid point is then an aggregate over at most 9 * max_window rows per user;
-* session end gaps are computed once at the largest window; smaller windows
-  are a column prefix of it (gap i does not depend on the window);
+* session end gaps and gaps before an order are computed once at the largest
+  window; smaller windows are its first columns;
 * gap statistics without the newest w gaps read one checkpointed gap frame;
 * recent order statistics compute all their windows in one aggregate.
 
@@ -63,6 +63,10 @@ def _recent_point(family: str, frame: DataFrame, w: int, ttype: int | None) -> D
     return fn(frame, ttype=ttype, w=w) if ttype is not None else fn(frame, w=w)
 
 
+def _first_columns(frame: DataFrame, prefix: str, n: int) -> DataFrame:
+    return frame.select(USER, *[f"{prefix}_{i}" for i in range(1, n + 1)])
+
+
 def grid_points(spark: SparkSession, actions: DataFrame, orders: DataFrame):
     """(family, window, type, DataFrame) for every grid point; shared inputs are checkpointed."""
     work_root(spark)  # checkpoints below go to the shared work folder
@@ -73,13 +77,15 @@ def grid_points(spark: SparkSession, actions: DataFrame, orders: DataFrame):
         for ttype in (types or (None,)):
             for w in windows:
                 points.append((family, w, ttype, _recent_point(family, recent, w, ttype)))
-    for w in GAPS_BEFORE_ORDER:
-        points.append(("gaps_before_last_order", w, None, A.gaps_before_last_order(actions, orders, w)))
-    for w in GAPS_BEFORE_PREMIUM:
-        points.append(("gaps_before_last_premium", w, None, A.gaps_before_last_premium(actions, orders, w)))
+    # Gap i does not depend on the window: smaller windows are the first columns of the largest one.
+    before_order = A.gaps_before_last_order(actions, orders, max(GAPS_BEFORE_ORDER)).checkpoint()
+    points += [("gaps_before_last_order", w, None, _first_columns(before_order, "gap", w - 1))
+               for w in GAPS_BEFORE_ORDER]
+    before_premium = A.gaps_before_last_premium(actions, orders, max(GAPS_BEFORE_PREMIUM)).checkpoint()
+    points += [("gaps_before_last_premium", w, None, _first_columns(before_premium, "gap", w - 1))
+               for w in GAPS_BEFORE_PREMIUM]
     ends = S.session_end_gaps(actions, max(SESSION_END_GAPS)).checkpoint()
-    for w in SESSION_END_GAPS:
-        points.append(("session_end_gaps", w, None, ends.select(USER, *[f"end_gap_{i}" for i in range(1, w + 1)])))
+    points += [("session_end_gaps", w, None, _first_columns(ends, "end_gap", w)) for w in SESSION_END_GAPS]
     gaps = H.user_gaps(actions).checkpoint()
     for w in GAPS_EXCLUDING_RECENT:
         points.append(("gap_stats_excluding_recent", w, None, H.excluding_recent_stats(gaps, w)))
