@@ -137,6 +137,29 @@ def test_licences(spark):
     assert licences.licence_matches(docs, known.where("false")).count() == 0
 
 
+def test_entire_licences_are_known(spark):
+    """Each as one long text in capitals, with another owner."""
+    ends = {
+        "GPL-2.0": ("GNU GENERAL PUBLIC LICENSE", "Public License instead of this License."),
+        "GPL-3.0": ("GNU GENERAL PUBLIC LICENSE", "why-not-lgpl.html>."),
+        "LGPL-2.1": ("GNU LESSER GENERAL PUBLIC LICENSE", "That's all there is to it!"),
+        "LGPL-3.0": ("GNU LESSER GENERAL PUBLIC LICENSE", "for the\nLibrary."),
+        "MPL-2.0": ("Mozilla Public License Version 2.0", "Mozilla Public License, v. 2.0."),
+        "CC0-1.0": ("Creative Commons Legal Code", "this CC0 or use of the Work."),
+        "BSD-2-Clause": ("Redistribution and use", "POSSIBILITY OF SUCH DAMAGE."),
+    }
+    known = licences.known_licences(spark)
+    entire = {}
+    for name, text in known.collect():
+        if name in ends and len(text) > 1000 and text.startswith(ends[name][0]):
+            entire.setdefault(name, text)
+    assert entire.keys() == ends.keys()
+    assert all(" ".join(text.split()).endswith(" ".join(ends[name][1].split())) for name, text in entire.items())
+    docs = spark.createDataFrame([(n, f"Copyright (c) 2020 Some One\n\n{t.upper()}\n") for n, t in entire.items()], "doc_id string, text string")
+    found = {r.doc_id: (r.licences, r.whole_text) for r in licences.licence_matches(docs, known).collect()}
+    assert found == {name: ([name], True) for name in ends}
+
+
 def test_token_counts_equal_greedy_cuts(spark, documents, odd_docs):
     pieces = {p.encode() for p in ("▁", "▁the", "▁th", "he", "her", "eri", "in", "ing", "ingl", "é", "tion", "ion", "on", "an", "and", "ndx")}
 
