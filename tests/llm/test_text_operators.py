@@ -84,6 +84,17 @@ def test_check_digits_context_and_masks():
     assert pii.mask("build +1 202 555 0100", 0.5) == "build +1 202 555 0100"
 
 
+def test_ibans_end_where_their_country_says():
+    # Account numbers from descriptions of the format, in sentences made up for the test.
+    german, norwegian = "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"
+    for iban in (german, german.replace(" ", ""), norwegian, norwegian.replace(" ", "")):
+        for before in ("", "REF AB12 "):
+            for after in ("", " 12 May", " BIC COBADEFF", " EUR 500", " 2024-05-12", f" {german}"):
+                found = [(s[1], s[2]) for s in pii.find_spans(before + iban + after) if s[0] == "iban"]
+                assert found[0] == (len(before), len(before + iban)) and len(found) == 1 + (after[1:] == german)
+    assert pii.mask(f"{german} EUR 500", 0) == "[IBAN] EUR 500"
+
+
 def fold(text):
     lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)

@@ -24,6 +24,18 @@ CONTEXT = {
 #: Words that speak against personal data.
 AGAINST = re.compile(r"(?i)\b(?:example|version|build|isbn|order no|serial)\b")
 CONTEXT_CHARS = 40
+#: Letters and digits in an IBAN, by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "AO CV GW LY MZ PT ST", 26: "DZ IS IR TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+        28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+        31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -31,7 +43,10 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _DIGITS = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN_START = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}")
+#: What follows the start of an IBAN, by the whole length without spaces.
+_IBAN_REST = {n: re.compile(rf"(?:\x20?[A-Z0-9]){{{n - 4}}}(?![A-Za-z0-9])") for n in set(IBAN_LENGTHS.values())}
+_OTHER_IBAN_REST = re.compile(r"(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
@@ -61,6 +76,19 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(free, at + 1))
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """IBANs as long as their country has them, so that capitals and digits behind them do not count.
+
+    A country that is not listed may have any length up to the next other character.
+    """
+    free = 0
+    for m in _IBAN_START.finditer(text):
+        rest = _IBAN_REST.get(IBAN_LENGTHS.get(m[0][:2]), _OTHER_IBAN_REST).match(text, m.end())
+        if m.start() >= free and rest and mod97(m[0] + rest[0]):
+            free = rest.end()
+            yield m.start(), free
+
+
 def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
     for start, end in _emails(text):
         yield "email", start, end
@@ -76,9 +104,8 @@ def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
         for m in _PHONE.finditer(text):
             if 9 <= len(_NOT_DIGIT.sub("", m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if mod97(m[0]):
-            yield "iban", *m.span()
+    for start, end in _ibans(text):
+        yield "iban", start, end
 
 
 def _score(text: str, kind: str, start: int, end: int) -> float:
