@@ -28,7 +28,7 @@ def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop documents that repeat a passage of the benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     for scan in decontaminate.passage_scans(benchmark):
-        docs = docs.where(F.size(scan(docs["text"])["items"]) == 0)
+        docs = docs.where(F.size(scan(docs["text"])["spans"]) == 0)
     return docs
 
 

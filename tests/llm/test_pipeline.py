@@ -35,6 +35,13 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert [r.training_time for r in mixed] == sorted(r.training_time for r in mixed)
 
 
+def test_passages_of_items_without_an_id(spark, tmp_path):
+    item = prose(100, 15)
+    docs = spark.createDataFrame([(1, f"{prose(1)} {item}"), (2, prose(2))], "doc_id long, text string")
+    spark.createDataFrame([(None, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert [r.doc_id for r in corpus_pipeline.clean_documents(spark, docs, str(tmp_path)).collect()] == [2]
+
+
 def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
