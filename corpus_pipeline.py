@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripseq.llm import decontaminate, mixing, pii, quality_rules, simhash
+from tripseq.llm.lineage import numbered
 from tripseq.llm.text import word_count
 from tripseq.session import fresh_dir
 
@@ -20,8 +21,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest doc_id."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return simhash.without_near_duplicates(docs)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +40,10 @@ def private_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def training_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mix the sources by weight: one row for each use of a document, in order of training_time."""
-    sizes = docs.select("doc_id", "source", word_count(docs["text"]).alias("size"))
-    return mixing.training_order(docs, mixing.training_plan(sizes, mixing.alternating_schedules(docs)))
+    rows = numbered(docs, "_row")
+    sizes = rows.select("_row", "doc_id", "source", word_count(rows["text"]).alias("size"))
+    plan = mixing.training_plan(sizes, mixing.alternating_schedules(docs), key="_row")
+    return mixing.training_order(rows, plan, key="_row").drop("_row")
 
 
 STAGES = [

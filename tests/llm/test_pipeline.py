@@ -35,6 +35,17 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert [r.training_time for r in mixed] == sorted(r.training_time for r in mixed)
 
 
+def test_repeated_and_missing_ids(spark, tmp_path):
+    """One row of each text stays and is used once, whatever ids the copies have."""
+    rows = [(1, prose(1))] * 3 + [(1, prose(2))] + [(None, prose(3))] * 2 + [(None, prose(4)), (2, prose(1)), (None, prose(1))]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    expected = sorted([(1, prose(1)), (1, prose(2)), (None, prose(3)), (None, prose(4))], key=str)
+    assert sorted(((r.doc_id, r.text) for r in corpus_pipeline.distinct_documents(spark, docs, str(tmp_path)).collect()), key=str) == expected
+    assert sorted(((r.doc_id, r.text) for r in corpus_pipeline.run(spark, str(tmp_path)).collect()), key=str) == expected
+
+
 def test_passages_of_items_without_an_id(spark, tmp_path):
     item = prose(100, 15)
     docs = spark.createDataFrame([(1, f"{prose(1)} {item}"), (2, prose(2))], "doc_id long, text string")

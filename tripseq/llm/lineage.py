@@ -3,11 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripseq.session import work_root
+from tripseq.session import fresh_dir, work_root
 
 
 def written(frame: DataFrame) -> DataFrame:
     """The frame as a checkpoint in the session's shared work folder, computed now and once."""
     work_root(frame.sparkSession)
     return frame.checkpoint()
+
+
+def numbered(frame: DataFrame, name: str) -> DataFrame:
+    """The frame as a table in the shared work folder, with a number for each row in a new column ``name``.
+
+    The numbers are written once, so every reading of the table agrees on them.
+    """
+    folder = fresh_dir(frame.sparkSession, "numbered")
+    frame.withColumn(name, F.monotonically_increasing_id()).write.parquet(folder)
+    return frame.sparkSession.read.parquet(folder)

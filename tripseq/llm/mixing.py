@@ -78,12 +78,13 @@ def _time_of(share: Column, phases: Column) -> Column:
     return F.least(F.coalesce(F.aggregate(phases, start, step, lambda state: state["time"]), F.lit(1.0)), F.lit(1.0))
 
 
-def training_plan(docs: DataFrame, schedules: DataFrame, max_epochs: int = 3) -> DataFrame:
+def training_plan(docs: DataFrame, schedules: DataFrame, max_epochs: int = 3, key: str = "doc_id") -> DataFrame:
     """How often, and at which times, each document is trained on.
 
     ``docs`` has doc_id, source and size; other columns are ignored. Returns doc_id, size, source,
     source_size, target, times (array of training times, one for each use of the document, empty if
-    it is left out) and taken (size times the number of uses).
+    it is left out) and taken (size times the number of uses). If ids repeat or are missing, ``key`` can
+    name another column that tells rows apart; the plan then has it too.
 
     Within a source, documents come in the order of a hash of their id, so reruns agree. Runs of equal
     ids may change places among themselves only. A null size counts as 0; a document is used at most
@@ -92,8 +93,9 @@ def training_plan(docs: DataFrame, schedules: DataFrame, max_epochs: int = 3) ->
     A large source is ordered in many tasks: its documents are cut into ranges of the hash, the sizes
     of the ranges are added up first, and each range then starts from the sum before it.
     """
+    names = dict.fromkeys(("doc_id", key))
     rows = docs.select(
-        "doc_id", "source", F.coalesce(F.col("size"), F.lit(0)).cast("long").alias("size"),
+        *names, "source", F.coalesce(F.col("size"), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.col("doc_id")).alias("_order"),
     )
     rows = written(rows)
@@ -120,21 +122,21 @@ def training_plan(docs: DataFrame, schedules: DataFrame, max_epochs: int = 3) ->
         .withColumn("_middle", middle)
         .withColumn("times", F.transform(uses, lambda demand: _time_of(demand / F.col("target"), F.col("phases"))))
         .select(
-            "doc_id", "size", "source", "source_size", "target", "times",
+            *names, "size", "source", "source_size", "target", "times",
             (F.col("size") * F.size("times")).alias("taken"),
         )
     )
 
 
-def training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
+def training_order(docs: DataFrame, plan: DataFrame, key: str = "doc_id") -> DataFrame:
     """The documents as they are trained on: one row for each use, range-sorted by training time.
 
-    Adds training_time, replacing a column of that name. Repeated ids in ``docs`` are each used as
-    often as the plan says.
+    Adds training_time, replacing a column of that name. ``key`` is the column of both tables that tells
+    rows apart; each row gets all uses that the plan has under its key.
     """
-    uses = plan.select(F.col("doc_id").alias("_used"), F.explode("times").alias("_time"))
+    uses = plan.select(F.col(key).alias("_used"), F.explode("times").alias("_time"))
     return (
-        docs.drop("training_time").join(uses, F.col("doc_id").eqNullSafe(F.col("_used")))
+        docs.drop("training_time").join(uses, F.col(key).eqNullSafe(F.col("_used")))
         .drop("_used").withColumnRenamed("_time", "training_time")
         .orderBy("training_time", "doc_id")
     )
