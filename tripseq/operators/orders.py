@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tripseq.functions.dates import date_parts
 from tripseq.functions.stats import TIME_STATS, summary_stats
+from tripseq.functions.vectors import sparse_vector
+from tripseq.operators.cross import apply_label_codes, fit_label_codes
 from tripseq.operators.recent import _stats_sql
 
 USER = "userid"
@@ -85,21 +87,18 @@ def place_histogram(orders: DataFrame, place: str) -> DataFrame:
                     .cast("long").alias("orders")))
 
 
-def place_columns(orders: DataFrame, place: str, max_values: int = 1000) -> list[Column]:
-    """place_histogram as one aggregate per place (`<place>_<i>`, i = position in sorted order).
+def place_vectors(orders: DataFrame, place: str) -> DataFrame:
+    """place_histogram as one sparse vector per user, in a column named after the place.
 
-    Columns need names, so at most `max_values` places get one of their own: those
-    with the most orders, ties by name. The orders of all other places, if there
-    are any, are counted together in `<place>_other`.
+    Entry i counts the orders at the i-th place of the sorted vocabulary. Only
+    places that a user has are stored, so the vocabulary may have any size.
     """
-    ranked = (orders.where(F.col(place).isNotNull()).groupBy(place).agg(F.count(F.lit(1)).alias("_n"))
-              .orderBy(F.desc("_n"), place).limit(max_values + 1))
-    values = [r[0] for r in ranked.collect()]
-    own = sorted(values[:max_values])
-    counts = [F.count(F.when(F.col(place) == v, F.lit(1))).alias(f"{place}_{i}") for i, v in enumerate(own)]
-    if len(values) > max_values:
-        counts.append(F.count(F.when(~F.col(place).isin(own), F.lit(1))).alias(f"{place}_other"))
-    return counts
+    codes = fit_label_codes(orders, place)
+    per_place = orders.groupBy(USER, place).agg(F.count(F.lit(1)).alias("_n"))
+    entry = F.when(F.col(place).isNotNull(), F.struct(place, "_n"))
+    entries = (apply_label_codes(per_place, codes, place).groupBy(USER)
+               .agg(F.array_sort(F.collect_list(entry)).alias("_e")))
+    return entries.select(USER, sparse_vector(codes.count(), F.col("_e")[place], F.col("_e._n"), place))
 
 
 def order_country_histogram(orders: DataFrame) -> DataFrame:
