@@ -7,11 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripseq.llm import classifier, decontaminate, licences, mixing, pii, quality_rules, repeats, simhash, token_counts
+from tripseq.llm import (
+    alignment, classifier, decontaminate, licences, mixing, pii, prefix_trie, quality_rules, repeats, sharding, simhash,
+    token_counts,
+)
 from tripseq.llm.text import word_count
 
 #: Vocabulary of the token counts, in the folder that TOKENIZER_DIR names.
 PIECES_FILE = "piece_bpe_32k.model"
+#: Byte-level vocabulary that is compared with it.
+BYTES_FILE = "byte_bpe_50k.json"
 KEEP_SCORE = 0.3
 
 
@@ -103,3 +108,33 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= KEEP_SCORE).cast("int")
     )
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame, block_weight: int = prefix_trie.BLOCK_WEIGHT) -> DataFrame:
+    """Nodes of the trie of conversations, with a digest of the conversations that end at each."""
+    nodes, ends = prefix_trie.prefix_trie(turns, conversations, block_weight)
+    digests = prefix_trie.member_digests(ends)
+    return nodes.join(digests, prefix_trie.NODE, "left").select(
+        "conv_id", F.col("depth").cast("long"), "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def shards(spark: SparkSession, root: str) -> DataFrame:
+    """Shard and place in it for each document, and its shard once a 17th one is added."""
+    tree = sharding.even_tree(regions=2, racks=2, shards=4)
+    docs = _table(spark, root, "documents")
+    return sharding.placed(docs, tree, sharding.with_region(tree, [1.0])).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual its pairs of tokens are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    pair = alignment.TokenizerPair.from_files(os.path.join(folder, BYTES_FILE), os.path.join(folder, PIECES_FILE))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = alignment.alignments(_table(spark, root, "documents"), pair).withColumn("groups_sha256", digest)
+    return alignment.with_link_counts(aligned.drop("groups"), pair).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
