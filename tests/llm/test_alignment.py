@@ -49,9 +49,9 @@ def plain_rows(docs):
     }
 
 
-@pytest.mark.parametrize("chars", [1, 1_000_000])
-def test_query_equals_plain_rows(spark, odd_docs, tmp_path, monkeypatch, chars):
-    monkeypatch.setattr("tripseq.llm.alignment.CHARS_AT_ONCE", chars)
+@pytest.mark.parametrize("size", [1, 1_000_000])
+def test_query_equals_plain_rows(spark, odd_docs, tmp_path, monkeypatch, size):
+    monkeypatch.setattr("tripseq.llm.alignment.BYTES_AT_ONCE", size)
     more = spark.createDataFrame([(100 + i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string")
     docs = odd_docs.unionByName(more, allowMissingColumns=True)
     docs.write.parquet(f"{tmp_path}/documents.parquet")

@@ -15,6 +15,8 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
@@ -24,8 +26,8 @@ from tripseq.llm.lineage import written
 
 #: How a byte-level vocabulary cuts text before it merges bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters that are tokenized and aligned together, to make good use of numpy; a longer text goes alone.
-CHARS_AT_ONCE = 1_000_000
+#: UTF-8 bytes that are tokenized and aligned together, to make good use of numpy; a longer text goes alone.
+BYTES_AT_ONCE = 1_000_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -143,8 +145,8 @@ def coalesced(a_ends: np.ndarray, b_ends: np.ndarray) -> Groups:
     return Groups(group[: len(a_ends)], group[len(a_ends) :], overlap_a[together], overlap_b[together])
 
 
-def _aligned(pair: TokenizerPair, texts: list[str | None]) -> Iterator[tuple]:
-    """For each text n_a, n_b, n_groups, groups, links. All texts are aligned as one, since no token crosses their ends."""
+def _aligned(pair: TokenizerPair, texts: list[str | None]) -> list[pa.Array]:
+    """For all texts n_a, n_b, n_groups, groups, links. They are aligned as one, since no token crosses their ends."""
     encoded = pair.encode(texts)
     sizes = [np.fromiter(map(len, rows), np.int64, len(rows)) for rows in encoded]
     a, b = (np.fromiter((i for row in rows for i in row), np.int64, size.sum()) for rows, size in zip(encoded, sizes))
@@ -156,16 +158,16 @@ def _aligned(pair: TokenizerPair, texts: list[str | None]) -> Iterator[tuple]:
     words[np.arange(len(a)) + np.searchsorted(found.b, found.a, "left")] = 2 * a + last_a
     words[np.arange(len(b)) + np.searchsorted(found.a, found.b, "right")] = 2 * (len(pair.a_bytes) + b) + last_b
     words = list(map(pair.words.__getitem__, words.tolist()))
+    ends_a, ends = (np.append(0, np.cumsum(n)) for n in (sizes[0], sizes[0] + sizes[1]))
+    groups = ["".join(words[low:high])[:-1] for low, high in zip(ends.tolist(), ends[1:].tolist())]
 
-    links = np.searchsorted(pair.possible_links, a[found.linked_a] * len(pair.b_bytes) + b[found.linked_b]).astype(np.int32)
-    ends_a, ends = np.cumsum(sizes[0]), np.cumsum(sizes[0] + sizes[1])
+    links = np.searchsorted(pair.possible_links, a[found.linked_a] * len(pair.b_bytes) + b[found.linked_b])
     link_ends = np.searchsorted(found.linked_a, ends_a, "left")
-    groups = np.append(0, np.cumsum(last_a))[ends_a]
-    before = 0, 0, 0
-    for n_a, n_b, *now in zip(*(s.tolist() for s in sizes), ends.tolist(), link_ends.tolist(), groups.tolist()):
-        text = "".join(words[before[0] : now[0]])[:-1]
-        yield n_a, n_b, now[2] - before[2], text, links[before[1] : now[1]]
-        before = now
+    n_groups = np.diff(np.append(0, np.cumsum(last_a))[ends_a])
+    return [
+        *map(pa.array, (*sizes, n_groups, groups)),
+        pa.ListArray.from_arrays(pa.array(link_ends, pa.int32()), pa.array(links, pa.int32())),
+    ]
 
 
 @lru_cache(maxsize=1)
@@ -174,16 +176,16 @@ def _here(byte_level: bytes, pieces: bytes) -> TokenizerPair:
     return TokenizerPair(byte_level, pieces)
 
 
-def _slices(texts: list[str | None]) -> Iterator[list[str | None]]:
-    part, chars = [], 0
-    for text in texts:
-        if part and chars + len(text or "") > CHARS_AT_ONCE:
-            yield part
-            part, chars = [], 0
-        part.append(text)
-        chars += len(text or "")
-    if part:
-        yield part
+def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """First row and number of rows of parts that are aligned together."""
+    first, size = 0, 0
+    for row, length in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
+        if row > first and size + length > BYTES_AT_ONCE:
+            yield first, row - first
+            first, size = row, 0
+        size += length
+    if first < len(texts):
+        yield first, len(texts) - first
 
 
 def alignments(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
@@ -194,14 +196,17 @@ def alignments(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
     not given back by both tokenizers have no tokens.
     """
     files = docs.sparkSession.sparkContext.broadcast((pair.byte_level, pair.pieces))
+    names = ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"]
 
-    @F.pandas_udf("struct<n_a:long,n_b:long,n_groups:long,groups:string,links:array<int>>")
-    def align(texts: pd.Series) -> pd.DataFrame:
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         here = _here(*files.value)
-        rows = (row for part in _slices(texts.tolist()) for row in _aligned(here, part))
-        return pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "groups", "links"])
+        for batch in batches:
+            for part in (batch.slice(*s) for s in _slices(batch["text"])):
+                yield pa.RecordBatch.from_arrays([part["doc_id"], *_aligned(here, part["text"].to_pylist())], names)
 
-    return docs.select("doc_id", align("text").alias("found")).select("doc_id", "found.*")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    found = "n_a long, n_b long, n_groups long, groups string, links array<int>"
+    return docs.select("doc_id", "text").mapInArrow(align, f"doc_id {id_type}, {found}")
 
 
 def link_counts(aligned: DataFrame, pair: TokenizerPair) -> np.ndarray:
