@@ -6,6 +6,8 @@ only read and compose; all logic lives in `tripseq.operators`.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripseq.operators import anchored as A
@@ -15,12 +17,14 @@ from tripseq.operators import journeys as J
 from tripseq.operators import orders as O
 from tripseq.operators import recent as R
 from tripseq.operators import sessions as S
+from tripseq.plans import backtest as B
 from tripseq.plans import matrix as MX
 from tripseq.plans import prediction as PR
+from tripseq.plans import rescoring as RS
 from tripseq.plans import scoring as SC
 from tripseq.plans import sweep as SW
 from tripseq.plans import training as TR
-from tripseq.session import work_root
+from tripseq.session import fresh_dir, work_root
 from tripseq.sources import exchange as X
 from tripseq.sources import ingest as I
 from tripseq.sources.tables import Tables
@@ -228,3 +232,12 @@ def feature_sweep(spark, root):
 def feature_screening_auc(spark, root):
     m = feature_matrix(spark, root)
     return SC.column_auc(m.where(m.split == "train"), MX.feature_columns(m))
+
+
+# Models over time.
+def monthly_backtest(spark, root):
+    return B.monthly_backtest(_actions(spark, root), _orders(spark, root))
+
+
+def daily_rescore(spark, root, since: datetime = datetime(2017, 9, 1, tzinfo=timezone.utc)):
+    return RS.daily_rescore(_actions(spark, root), _future(spark, root), since, fresh_dir(spark, "daily_rescore"))
