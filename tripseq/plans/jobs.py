@@ -18,6 +18,7 @@ from tripseq.operators import orders as O
 from tripseq.operators import recent as R
 from tripseq.operators import sessions as S
 from tripseq.plans import backtest as B
+from tripseq.plans import drift as D
 from tripseq.plans import matrix as MX
 from tripseq.plans import prediction as PR
 from tripseq.plans import rescoring as RS
@@ -234,6 +235,11 @@ def feature_screening_auc(spark, root):
     return SC.column_auc(m.where(m.split == "train"), MX.feature_columns(m))
 
 
+def feature_drift(spark, root):
+    t = Tables(spark, root)
+    return D.feature_drift(t.user_actions, t.order_log, t.user_reviews, t.user_profiles, t.future_orders, t.external_features)
+
+
 # Models over time.
 def monthly_backtest(spark, root):
     return B.monthly_backtest(_actions(spark, root), _orders(spark, root))
