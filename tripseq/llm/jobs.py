@@ -62,7 +62,7 @@ def licence_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
-    """Personal data in each document: counts by kind, and all spans as kind:start:end."""
+    """Personal data in each document: counts by kind, all spans as kind:start:end, and how sure each of them is."""
     found = _table(spark, root, "documents").select("doc_id", pii.personal_data(F.col("text")).alias("found"))
 
     def listed(spans):
@@ -73,20 +73,21 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 
     base = F.filter("found", lambda s: s["kind"] != "iban")
     return found.select(
-        "doc_id", *(count(kind) for kind in pii.KINDS),
-        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
+        "doc_id", *(count(kind) for kind in pii.KINDS if kind != "iban"),
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"), count("iban"),
+        F.col("found.score").alias("scores"),
     )
 
 
 def text_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts behind the quality rules for each document, and whether it is kept."""
-    measured = _table(spark, root, "documents").select("doc_id", quality_rules.quality_measures(F.col("text")).alias("m"))
+    measured = _table(spark, root, "documents").select("doc_id", "lang", quality_rules.quality_measures(F.col("text")).alias("m"))
     m = F.col("m")
     return measured.select(
         "doc_id", "m.n_words", "m.word_chars", "m.n_symbols",
         (m["lines"]["all"] - m["lines"]["distinct"]).cast("long").alias("n_dup_lines"), "m.n_repeat_words",
         ((m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"])).alias("base_failed"),
-        quality_rules.passes(m).alias("kept"),
+        quality_rules.passes(m, lang=F.col("lang")).alias("kept"),
     )
 
 

@@ -21,8 +21,10 @@ CONTEXT = {
     "phone": re.compile(r"(?i)\b(?:phone|tel|call|mobile|fax|telefon|tel[eé]fono)\b"),
     "iban": re.compile(r"(?i)\b(?:iban|bank|account|transfer|konto|cuenta|compte)\b"),
 }
-#: Words that speak against personal data.
-AGAINST = re.compile(r"(?i)\b(?:example|version|build|isbn|order no|serial)\b")
+#: Words that speak against personal data, unless they are part of an address.
+AGAINST = re.compile(r"(?i)(?<![\w@.-])(?:example|version|build|isbn|order no|serial)\b(?!\.\w)")
+#: Spans below this score are left alone when texts are masked: numbers that nearby words explain otherwise.
+LEAST_SCORE = 0.4
 CONTEXT_CHARS = 40
 #: Letters and digits in an IBAN, by country.
 IBAN_LENGTHS = {
@@ -150,7 +152,7 @@ def personal_data(text: Column) -> Column:
     return spans(text)
 
 
-def masked(text: Column, least_score: float = 0.0) -> Column:
+def masked(text: Column, least_score: float = LEAST_SCORE) -> Column:
     """The text column with personal data of at least this score masked, see ``mask``."""
 
     @F.pandas_udf("string")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,30 +12,34 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Rule:
-    """A document passes if the share or mean ``measure`` lies between ``least`` and ``most``."""
+    """A document passes if the share or mean ``measure`` lies between ``least`` and ``most``.
+
+    A rule with ``languages`` only holds for documents in one of them.
+    """
 
     measure: str
     least: float = float("-inf")
     most: float = float("inf")
+    languages: tuple[str, ...] = ()
 
 
+#: Frequent words by language, in lower case.
+STOP_WORDS = {
+    "en": ("the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "with", "was", "be", "are", "this"),
+    "de": ("der", "die", "das", "und", "zu", "den", "mit", "von", "ist", "sich", "ein", "nicht"),
+    "fr": ("le", "la", "les", "de", "des", "et", "un", "une", "du", "en", "que", "pour"),
+    "es": ("el", "los", "las", "y", "con", "se", "por", "una", "del", "al"),
+}
+
 RULES = (
     Rule("n_words", least=50),
     Rule("repeat_word_share", most=0.5),
     Rule("mean_word_chars", least=2, most=15),
     Rule("symbols_per_word", most=0.1),
-    Rule("stop_word_share", least=0.02),
+    Rule("stop_word_share", least=0.02, languages=tuple(STOP_WORDS)),
     Rule("dup_line_share", most=0.6),
 )
 
-#: Frequent words of English, German, French and Spanish, in lower case.
-STOP_WORDS = (
-    "the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "with", "was", "be", "are", "this",
-    "der", "die", "das", "und", "zu", "den", "mit", "von", "ist", "sich", "ein", "nicht",
-    "le", "la", "les", "de", "des", "et", "un", "une", "du", "en", "que", "pour",
-    "el", "los", "las", "y", "con", "se", "por", "una", "del", "al",
-)
-
 _PLACE_BITS = 31
 
 
@@ -110,7 +115,7 @@ def quality_measures(text: Column) -> Column:
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-            F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
+            F.size(F.filter(words, lambda w: F.lower(w).isin(*chain(*STOP_WORDS.values())))).cast("long").alias("n_stop_words"),
             n_lines.alias("lines"),
             _repeat_words(words).alias("n_repeat_words"),
         )
@@ -131,14 +136,21 @@ def measure_values(m: Column) -> dict[str, Column]:
     }
 
 
-def passes(m: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """Whether measured text keeps all rules. An empty text passes only if the rules allow 0 words."""
+def passes(m: Column, rules: tuple[Rule, ...] = RULES, lang: Column | None = None) -> Column:
+    """Whether measured text keeps all rules. An empty text passes only if the rules allow 0 words.
+
+    ``lang`` holds language codes; rules for certain languages leave all others alone, and texts whose code is null.
+    Without this column every rule holds for every text.
+    """
     values, verdict = measure_values(m), F.lit(True)
     for rule in rules:
-        verdict = verdict & values[rule.measure].between(rule.least, rule.most)
+        kept = values[rule.measure].between(rule.least, rule.most)
+        if rule.languages and lang is not None:
+            kept = kept | ~F.coalesce(lang.isin(*rule.languages), F.lit(False))
+        verdict = verdict & kept
     return verdict
 
 
-def good_text(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """Whether a text column keeps all rules, as one expression for a filter."""
-    return _bound(quality_measures(text), lambda m: passes(m, rules))
+def good_text(text: Column, rules: tuple[Rule, ...] = RULES, lang: Column | None = None) -> Column:
+    """Whether a text column keeps all rules, as one expression for a filter; see ``passes``."""
+    return _bound(quality_measures(text), lambda m: passes(m, rules, lang))
