@@ -16,7 +16,7 @@ from tripseq.session import fresh_dir
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break a quality rule."""
-    return docs.where(quality_rules.good_text(docs["text"]))
+    return docs.where(quality_rules.good_text(docs["text"], lang=docs["lang"]))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
