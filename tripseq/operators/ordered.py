@@ -39,23 +39,31 @@ def ordered_scan(rows: DataFrame, session_gap: int | None = None, chunk_seconds:
       session   session number (when `session_gap` is given): walking newest
                 first, a gap over session_gap starts a new session; 1 = newest.
     """
+    return across_chunks(within_chunks(rows, session_gap, chunk_seconds), rows.columns, session_gap)
+
+
+def within_chunks(rows: DataFrame, session_gap: int | None = None, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """The first level of the scan: ranks, neighbours and session breaks inside each chunk of a user."""
     time = F.col(TIME)
-    # The explicit not-null filter makes both uses of `chunked` plan identically,
+    # The explicit not-null filter makes both uses of this frame plan identically,
     # so the shuffle of the rows by (user, chunk) runs once and is reused.
     chunked = (rows.withColumn("_chunk", F.floor(time / F.lit(chunk_seconds)))
                .where(F.col(USER).isNotNull() & F.col("_chunk").isNotNull()))
     local = Window.partitionBy(USER, "_chunk").orderBy(time.desc(), F.col(TYPE).desc())
     scanned = chunked.select("*", F.row_number().over(local).alias("_lrn"), F.lead(TIME).over(local).alias("_lnext"),
                              F.lead(TIME, 2).over(local).alias("_lnext2"))
-    if session_gap is not None:
-        brk = F.coalesce((F.lag(TIME).over(local) - time) > session_gap, F.lit(False))
-        scanned = (scanned.withColumn("_brk", brk.cast("int"))
-                   .withColumn("_lbrk", F.sum("_brk").over(
-                       local.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    if session_gap is None:
+        return scanned
+    brk = F.coalesce((F.lag(TIME).over(local) - time) > session_gap, F.lit(False))
+    return (scanned.withColumn("_brk", brk.cast("int"))
+            .withColumn("_lbrk", F.sum("_brk").over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+
 
+def across_chunks(scanned: DataFrame, columns: list[str], session_gap: int | None = None) -> DataFrame:
+    """The second level of the scan: `columns` of the rows that `within_chunks` gave, with all that the scan adds."""
     # Only plain maxima, minima and sums, so that the summary is a hash aggregate.
     summary_aggs = [F.count(F.lit(1)).alias("_n"), F.max(TIME).alias("_newest"), F.min(TIME).alias("_oldest"),
-                    F.max(F.when(F.col("_lrn") == 2, time)).alias("_second")]
+                    F.max(F.when(F.col("_lrn") == 2, F.col(TIME))).alias("_second")]
     if session_gap is not None:
         summary_aggs.append(F.sum("_brk").alias("_ibrk"))
     summary = scanned.groupBy(USER, "_chunk").agg(*summary_aggs)
@@ -77,7 +85,7 @@ def ordered_scan(rows: DataFrame, session_gap: int | None = None, chunk_seconds:
              .alias("next2_t")]
     if session_gap is not None:
         added.append((1 + F.col("_brk_before") + F.col("_edge") + F.col("_lbrk")).cast("int").alias("session"))
-    return joined.select(*rows.columns, *added)
+    return joined.select(*columns, *added)
 
 
 def valid_rows(actions: DataFrame, selected: Column | None = None) -> DataFrame:
