@@ -40,6 +40,10 @@ def canonical(text: Column) -> Column:
     return F.when(text.rlike(rf"\b(?:{'|'.join(EQUIVALENT)})\b"), spelled).otherwise(text)
 
 
+#: Up to this many known texts are sent to all tasks, so that no line of a document has to travel.
+BROADCAST_DIGESTS = 100_000
+
+
 def _one_line(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"\s+", " "))
 
@@ -61,6 +65,8 @@ def licence_matches(docs: DataFrame, licences: DataFrame) -> DataFrame:
         licences.select("licence", F.sha2(_one_line(canonical(F.col("text"))), 256).alias("digest"), F.col("text"))
         .where(F.length(_one_line(canonical(F.col("text")))) > 0).select("licence", "digest").distinct()
     )
+    if digests.count() <= BROADCAST_DIGESTS:
+        digests = F.broadcast(digests)
     texts = docs.select("doc_id", canonical(F.col("text")).alias("canonical"))
     entire = F.struct(_one_line(F.col("canonical")).alias("text"), F.lit(True).alias("whole"))
     lines = F.transform(
