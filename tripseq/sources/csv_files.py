@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,6 @@ CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": False, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-#: Stands for quoted empty text while Spark parses a file, which else takes it for NULL.
-_EMPTY = "\0"
-
-
 def csv_path(folder: str, table: str, split: str) -> str:
     return f"{folder.rstrip('/')}/{table}_{split}.csv"
 
@@ -31,14 +28,18 @@ def csv_path(folder: str, table: str, split: str) -> str:
 def read_csv_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Train and test rows of one table, with its declared types and the split of the file.
 
-    Each path is one CSV file or a folder of them; a file is read by one task, since text may hold line breaks.
+    Each path is one CSV file or a folder of them. Text may hold line breaks, so a file with text columns is read by one
+    task; other files are split among many.
     """
     schema = StructType([field for field in SCHEMAS[table] if field.name != "split"])
-    train, test = (spark.read.options(**CSV_FORMAT, emptyValue=_EMPTY, multiLine=True, enforceSchema=False).schema(schema)
-                   .csv(csv_path(folder, table, split)) for split in ("train", "test"))
-    texts = {f.name: F.when(F.col(f.name) == _EMPTY, "").otherwise(F.col(f.name))
-             for f in schema if isinstance(f.dataType, StringType)}
-    return union_split_tables(train, test).withColumns(texts)
+    texts = [f.name for f in schema if isinstance(f.dataType, StringType)]
+    # Spark takes quoted empty text for NULL unless another value stands for it: one that no text can hold by chance.
+    empty = uuid.uuid4().hex
+    reader = spark.read.options(**CSV_FORMAT, emptyValue=empty, multiLine=bool(texts), enforceSchema=False).schema(schema)
+    train, test = (reader.csv(csv_path(folder, table, split)) for split in ("train", "test"))
+    given = {name: F.when(F.col(name) == empty, "").otherwise(F.col(name)) for name in texts}
+    rows = union_split_tables(train, test)
+    return rows.withColumns(given) if given else rows
 
 
 def read_csv_tables(spark: SparkSession, folder: str) -> DataFrame:
