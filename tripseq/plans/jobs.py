@@ -17,8 +17,10 @@ from tripseq.operators import journeys as J
 from tripseq.operators import orders as O
 from tripseq.operators import recent as R
 from tripseq.operators import sessions as S
+from tripseq.operators import waits as W
 from tripseq.plans import backtest as B
 from tripseq.plans import drift as D
+from tripseq.plans import encoding as E
 from tripseq.plans import matrix as MX
 from tripseq.plans import prediction as PR
 from tripseq.plans import rescoring as RS
@@ -103,6 +105,9 @@ def premium_order_date_parts(spark, root): return O.premium_order_date_parts(_or
 def comment_rating_totals(spark, root): return O.comment_rating_totals(Tables(spark, root).user_reviews)
 
 
+def premium_wait_curve(spark, root): return W.premium_wait_curve(_orders(spark, root))
+
+
 def comment_without_order(spark, root):
     t = Tables(spark, root)
     return O.comment_without_order(t.user_reviews, t.order_log)
@@ -235,6 +240,11 @@ def feature_screening_auc(spark, root):
     return SC.column_auc(m.where(m.split == "train"), MX.feature_columns(m))
 
 
+def purchase_rate_encoding(spark, root):
+    t = Tables(spark, root)
+    return E.purchase_rate_encoding(t.user_profiles, t.order_log, t.future_orders)
+
+
 def feature_drift(spark, root):
     t = Tables(spark, root)
     return D.feature_drift(t.user_actions, t.order_log, t.user_reviews, t.user_profiles, t.future_orders, t.external_features)
