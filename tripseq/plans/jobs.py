@@ -22,6 +22,7 @@ from tripseq.plans import backtest as B
 from tripseq.plans import drift as D
 from tripseq.plans import encoding as E
 from tripseq.plans import matrix as MX
+from tripseq.plans import next_action as N
 from tripseq.plans import prediction as PR
 from tripseq.plans import rescoring as RS
 from tripseq.plans import scoring as SC
@@ -251,6 +252,10 @@ def feature_drift(spark, root):
 
 
 # Models over time.
+def next_action_model(spark, root):
+    return N.next_action_model(_actions(spark, root), fresh_dir(spark, "next_action"))
+
+
 def monthly_backtest(spark, root):
     return B.monthly_backtest(_actions(spark, root), _orders(spark, root))
 
