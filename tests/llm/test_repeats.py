@@ -20,10 +20,14 @@ def expected(texts, window):
 
 @pytest.mark.parametrize("window", [12, 35])
 def test_equals_a_count_of_all_windows(spark, documents, odd_docs, window):
-    for docs in (documents, odd_docs.where("doc_id IS NOT NULL")):
-        rows = docs.select("doc_id", "text").collect()
-        found = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in repeats.without_repeats(docs, window).collect()}
-        assert found == {r.doc_id: e for r, e in zip(rows, expected([r.text for r in rows], window))}
+    for docs in (documents, odd_docs):
+        assert_equals_count(docs, window)
+
+
+def assert_equals_count(docs, window):
+    rows = docs.select("doc_id", "text").collect()
+    found = Counter((r.doc_id, r.n_words, r.n_removed, r.kept_text) for r in repeats.without_repeats(docs, window).collect())
+    assert found == Counter((r.doc_id, *e) for r, e in zip(rows, expected([r.text for r in rows], window)))
 
 
 def test_passages_within_one_document_and_at_its_ends(spark):
@@ -34,7 +38,15 @@ def test_passages_within_one_document_and_at_its_ends(spark):
     assert kept == {0: "middle", 1: "start", 2: "", 3: "", 4: texts[4]}
 
 
-def test_rows_without_an_id_stay_whole(spark, no_docs, odd_docs):
+def test_ids_that_are_missing_or_repeated(spark, no_docs):
+    """Made-up passages, shared by rows of one id, rows without an id, and rows that are equal altogether."""
+    def words(name, count):
+        return " ".join(f"{name}{i}" for i in range(count))
+
+    texts = [
+        (1, f"{words('a', 50)} {words('b', 60)}"), (1, f"{words('c', 50)} {words('a', 50)}"), (None, f"x {words('b', 60)}"),
+        (None, words("d", 70)), (None, words("d", 70)), (2, f"{words('d', 36)} y"), (3, words("e", 90)), (3, words("e", 90)),
+        (4, "short text"), (5, "short text"), (None, None), (None, None), (6, words("f", 200_000)), (7, f"{words('f', 40)} z"),
+    ]
+    assert_equals_count(spark.createDataFrame(texts, "doc_id long, text string"), 35)
     assert repeats.without_repeats(no_docs).count() == 0
-    row = repeats.without_repeats(odd_docs).where("doc_id IS NULL").first()
-    assert (row.n_words, row.n_removed) == (5, 0)

@@ -2,7 +2,8 @@
 
 A window is a run of consecutive words. Equal windows share their anchor: the smallest hash of the runs of
 a few words inside. A document has about one anchor for 13 words, so anchors are counted first, and only
-windows whose anchor stands in several places are then counted themselves.
+windows whose anchor stands in several places are then counted themselves. Copies of a whole text are
+counted as one text, and all their windows are known to be repeated.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from tripseq.llm.lineage import written
 ANCHOR_WORDS = 11
 #: Documents that are hashed together, to make good use of numpy.
 DOCS_AT_ONCE = 100
+#: Stands for every window of a text.
+ALL = -1
 
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -107,21 +110,26 @@ class _Slice:
         return self.split(owner[new], value[new].view(np.int64), counts)
 
     def windows(self, anchors: np.ndarray, window: int) -> Iterator[tuple]:
-        """For each document, its windows with one of these anchors: first words and hashes."""
+        """For each document, its windows with one of these anchors: first words, hashes and second hashes."""
         chosen = np.flatnonzero(np.isin(self.anchor, anchors.view(np.uint64)))
-        found = _run_hashes(self.hashes, window)[self.at[chosen]].view(np.int64)
-        return self.split(self.owner[chosen], self.start[chosen].astype(np.int32), found)
+        first, second = (_run_hashes(h, window)[self.at[chosen]] for h in (self.hashes, _mixed(self.hashes + _MIX)))
+        return self.split(self.owner[chosen], self.start[chosen].astype(np.int32), first.view(np.int64), second.astype(np.uint32).view(np.int32))
 
 
 def _slices(texts: pd.Series) -> Iterator[slice]:
     return (slice(low, low + DOCS_AT_ONCE) for low in range(0, len(texts), DOCS_AT_ONCE))
 
 
-def repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
-    """Windows that also start elsewhere, in another document or the same: doc_id, starts (word numbers).
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Texts with a key that is made of the row itself: rows with equal keys have equal ids and texts."""
+    return docs.select("text", F.struct("doc_id", F.xxhash64("text").alias("print")).alias("row"))
 
-    Documents without such windows are left out, and so are rows without a doc_id. Anchors and windows
-    are compared by 64-bit hashes.
+
+def repeated_windows(keyed: DataFrame, window: int = 35) -> DataFrame:
+    """Windows that also start elsewhere, in another document or the same: row, starts (word numbers).
+
+    ``keyed`` has row and text, see ``_keyed``. A text that several rows share has the one start ALL. Texts
+    without repeated windows are left out. Texts and windows are compared by 96 bits of hashes.
     """
 
     @F.pandas_udf("struct<anchor:array<long>,places:array<int>>")
@@ -129,29 +137,36 @@ def repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
         rows = chain.from_iterable(_Slice.of(texts[s].tolist(), window).anchors(window) for s in _slices(texts))
         return pd.DataFrame(rows, columns=["anchor", "places"])
 
-    @F.pandas_udf("struct<start:array<int>,hash:array<long>>")
+    @F.pandas_udf("struct<start:array<int>,hash:array<long>,check:array<int>>")
     def windows_of(texts: pd.Series, anchors: pd.Series) -> pd.DataFrame:
         rows = chain.from_iterable(
             _Slice.of(texts[s].tolist(), window).windows(np.concatenate(anchors[s].tolist()), window) for s in _slices(texts)
         )
-        return pd.DataFrame(rows, columns=["start", "hash"])
-
-    docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    found = written(docs.select("doc_id", anchors_of("text").alias("a")))
-    places = found.select("doc_id", F.explode(F.arrays_zip("a.anchor", "a.places")).alias("a")).select("doc_id", "a.*")
+        return pd.DataFrame(rows, columns=["start", "hash", "check"])
+
+    found = written(keyed.select("row", "row.print", F.hash("text").alias("check"), anchors_of("text").alias("a")))
+    copied = found.groupBy("print", "check").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1")
+    marked = written(found.join(copied, ["print", "check"], "left").select(
+        "row", F.col("n").isNotNull().alias("copied"), F.when(F.coalesce(F.col("row") == F.col("first"), F.lit(True)), F.col("a")).alias("a")
+    ))
+    places = marked.select("row", "copied", F.explode(F.arrays_zip("a.anchor", "a.places")).alias("a")).select("row", "copied", "a.*")
     shared = places.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1").select("anchor")
-    suspects = places.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    suspects = places.join(shared, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("anchors"), F.first("copied").alias("copied"))
     windows = (
-        docs.join(suspects, "doc_id").select("doc_id", windows_of("text", "anchors").alias("w"))
-        .select("doc_id", F.explode(F.arrays_zip("w.start", "w.hash")).alias("w")).select("doc_id", "w.*")
+        keyed.join(suspects, "row").select("row", "copied", windows_of("text", "anchors").alias("w"))
+        .select("row", "copied", F.explode(F.arrays_zip("w.start", "w.hash", "w.check")).alias("w")).select("row", "copied", "w.*")
     )
-    repeated = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    return windows.join(repeated, "hash").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    repeated = windows.groupBy("hash", "check").agg(F.count("*").alias("n")).where("n > 1").select("hash", "check")
+    parts = windows.where("NOT copied").join(repeated, ["hash", "check"]).select("row", "start")
+    whole = marked.where("copied").select("row", F.lit(ALL).alias("start"))
+    return parts.union(whole).groupBy("row").agg(F.collect_set("start").alias("starts"))
 
 
 def _without(text: str | None, starts: np.ndarray | None, window: int) -> tuple[int, int, str]:
     words = words_of(text)
     total = len(words)
+    if starts is not None and starts[0] == ALL:
+        starts = np.arange(total - window + 1)
     if starts is not None and len(starts):
         edges = np.bincount(starts, minlength=total + 1) - np.bincount(np.asarray(starts) + window, minlength=total + 1)
         words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:total]) == 0)]
@@ -163,8 +178,8 @@ def without_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
 
     A word goes if any window of ``window`` words over it also starts elsewhere in the table; all copies
     go, the first included. Windows are judged on the input. ``kept_text`` has single spaces between
-    words. ``docs`` has doc_id, each value once, and text; other columns are ignored. A null text has no
-    words. Rows without a doc_id are compared with nothing and keep all their words.
+    words. ``docs`` has doc_id and text; other columns are ignored. A null text has no words. Rows are told
+    apart by themselves, so ids may be missing or repeated.
     """
 
     @F.pandas_udf("struct<n_words:long,n_removed:long,kept_text:string>")
@@ -172,8 +187,6 @@ def without_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
         rows = [_without(t, s, window) for t, s in zip(texts, starts)]
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text"])
 
-    texts = docs.select("doc_id", "text")
-    named = texts.where(F.col("doc_id").isNotNull())  # read as in the search, so that both share one shuffle
-    joined = named.join(repeated_windows(docs, window), "doc_id", "left")
-    nameless = texts.where(F.col("doc_id").isNull()).withColumn("starts", F.lit(None).cast("array<int>"))
-    return joined.union(nameless).select("doc_id", cut("text", "starts").alias("cut")).select("doc_id", "cut.*")
+    keyed = _keyed(docs)  # read as in the search, so that both share one shuffle
+    left = keyed.join(repeated_windows(keyed, window), "row", "left")
+    return left.select("row.doc_id", cut("text", "starts").alias("cut")).select("doc_id", "cut.*")
