@@ -18,6 +18,7 @@ from tripseq.operators import orders as O
 from tripseq.operators import recent as R
 from tripseq.operators import sessions as S
 from tripseq.operators import waits as W
+from tripseq.plans import alike as AL
 from tripseq.plans import backtest as B
 from tripseq.plans import drift as D
 from tripseq.plans import encoding as E
@@ -256,6 +257,10 @@ def next_action_model(spark, root):
     return N.next_action_model(_actions(spark, root), fresh_dir(spark, "next_action"))
 
 
+def alike_users(spark, root):
+    return AL.alike_users(_actions(spark, root), _future(spark, root))
+
+
 def monthly_backtest(spark, root):
     return B.monthly_backtest(_actions(spark, root), _orders(spark, root))
 
