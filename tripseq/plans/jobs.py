@@ -20,6 +20,7 @@ from tripseq.operators import sessions as S
 from tripseq.operators import waits as W
 from tripseq.plans import alike as AL
 from tripseq.plans import backtest as B
+from tripseq.plans import blend_search as BS
 from tripseq.plans import drift as D
 from tripseq.plans import encoding as E
 from tripseq.plans import matrix as MX
@@ -252,6 +253,12 @@ def feature_drift(spark, root):
     return D.feature_drift(t.user_actions, t.order_log, t.user_reviews, t.user_profiles, t.future_orders, t.external_features)
 
 
+def blend_search(spark, root):
+    t = Tables(spark, root)
+    return BS.blend_search(t.user_actions, t.order_log, t.user_reviews, t.user_profiles, t.future_orders, t.external_features,
+                           fresh_dir(spark, "blend_search"))
+
+
 # Models over time.
 def next_action_model(spark, root):
     return N.next_action_model(_actions(spark, root), fresh_dir(spark, "next_action"))
