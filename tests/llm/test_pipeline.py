@@ -46,6 +46,16 @@ def test_repeated_and_missing_ids(spark, tmp_path):
     assert sorted(((r.doc_id, r.text) for r in corpus_pipeline.run(spark, str(tmp_path)).collect()), key=str) == expected
 
 
+def test_columns_named_like_those_of_the_stages(spark, tmp_path):
+    schema = "doc_id long, text string, lang string, source string, n_chars long, _bits string, _row string, _used string, _time string, times string"
+    docs = spark.createDataFrame([(i, prose(i), "en", "s", 9, "a", "b", "c", "d", "e") for i in (1, 1, 2)], schema)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    mixed = corpus_pipeline.run(spark, str(tmp_path))
+    assert mixed.columns == [*docs.columns, "training_time"]
+    assert {tuple(r)[:1] + tuple(r)[5:10] for r in mixed.collect()} == {(i, "a", "b", "c", "d", "e") for i in (1, 2)}
+
+
 def test_passages_of_items_without_an_id(spark, tmp_path):
     item = prose(100, 15)
     docs = spark.createDataFrame([(1, f"{prose(1)} {item}"), (2, prose(2))], "doc_id long, text string")

@@ -130,6 +130,17 @@ def test_benchmark_passages(spark, sf001, documents, odd_docs, monkeypatch, part
                 assert [w for s in row.spans for w in fold(text[s.start : s.end])] == [words[i] for i in sorted(hit)]
 
 
+def test_benchmark_item_longer_than_a_part(spark, monkeypatch):
+    """A made-up item without blanks is cut in pieces, and passages across the cuts are found."""
+    monkeypatch.setattr(decontaminate, "PART_WORDS", 100)
+    words = [f"w{i}" for i in range(350)]
+    texts = [" ".join(words[i : i + 10]) for i in range(341)] + [" ".join(words), "w1 w2 w4"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").union(spark.createDataFrame([(0, texts[0])] * 2, "a long, b string"))
+    found = decontaminate.passage_hits(docs, spark.createDataFrame([(7, "-".join(words))], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_hit, r["items"]) for r in found) == sorted(
+        [(0, 10, ["7"])] * 2 + [(i, 10, ["7"]) for i in range(341)] + [(341, 350, ["7"]), (342, 0, [])])
+
+
 def test_benchmark_without_items(spark, odd_docs):
     hits = decontaminate.passage_hits(odd_docs, spark.createDataFrame([], "item_id long, text string"))
     assert hits.where("n_hit > 0").count() == 0 and hits.count() == odd_docs.count()

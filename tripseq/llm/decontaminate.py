@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import repeat
 
 import ahocorasick
@@ -18,8 +19,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripseq.llm.lineage import written
-
 #: Letters a-z, digits and everything beyond ASCII make up words; A-Z count as a-z.
 _FOLD = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256)).lower()
 _ORIGINAL_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -43,11 +42,11 @@ class Passages:
     items: dict[str, tuple[int, list[str]]]  # window -> its number of words, the items that hold it
 
     @classmethod
-    def of(cls, items: list[tuple[str, str]], window: int) -> "Passages":
+    def of(cls, items: list[tuple[str | None, list[bytes]]], window: int) -> "Passages":
         symbols: dict[bytes, str] = {}
         found: dict[str, tuple[int, list[str]]] = {}
-        for item, text in items:
-            row = "".join(symbols.setdefault(w, chr(_FIRST_SYMBOL + len(symbols))) for w in words_of(text))
+        for item, words in items:
+            row = "".join(symbols.setdefault(w, chr(_FIRST_SYMBOL + len(symbols))) for w in words)
             size = min(window, len(row))
             for start in range(len(row) - size + 1 if row else 0):
                 holders = found.setdefault(row[start : start + size], (size, []))[1]
@@ -81,15 +80,20 @@ def _scan(text: str | None, symbols: dict[bytes, str], automaton: ahocorasick.Au
 
 
 def _parts(benchmark: DataFrame, window: int) -> Iterator[Passages]:
-    """Test items in parts of a bounded number of words, read one partition at a time."""
+    """Test items in parts of a bounded number of words, read one partition at a time.
+
+    Longer items are cut into pieces that share all but one word of a window.
+    """
     part, size = [], 0
     rows = benchmark.select(F.col("item_id").cast("string"), F.col("text")).where(F.col("text").isNotNull()).distinct()
     for item, text in rows.toLocalIterator():
-        part.append((item, text))
-        size += len(text.split())
-        if size >= PART_WORDS:
-            yield Passages.of(part, window)
-            part, size = [], 0
+        words = words_of(text)
+        for start in range(0, max(1, len(words) - window + 1), PART_WORDS):
+            part.append((item, words[start : start + PART_WORDS + window - 1]))
+            size += len(part[-1][1])
+            if size >= PART_WORDS:
+                yield Passages.of(part, window)
+                part, size = [], 0
     if part:
         yield Passages.of(part, window)
 
@@ -131,13 +135,17 @@ def passage_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Dat
         none = "array<struct<start:int,end:int>>"
         return docs.select("doc_id", words.alias("n_words"), F.lit(0).cast("long").alias("n_hit"),
                            F.array().cast("array<string>").alias("items"), F.array().cast(none).alias("spans"))
-    found = docs.select("doc_id", "text", scans[0](F.col("text")).alias("hits"))
-    for scan in scans[1:]:  # one automaton in memory at a time
-        more = written(found).withColumn("more", scan(F.col("text")))
-        found = more.select("doc_id", "text", F.struct(
+    keyed = docs.select("text", F.struct("doc_id", F.xxhash64("text").alias("print")).alias("row"))
+    found = keyed.select("row", "row.doc_id", scans[0](F.col("text")).alias("hits"))
+    if len(scans) > 1:  # each part reads the texts in tasks of its own, so that a task holds one automaton
+        parts = [keyed.select("row", F.lit(i).alias("part"), scan(F.col("text")).alias("hits")) for i, scan in enumerate(scans[1:])]
+        more = reduce(DataFrame.union, parts).where(F.size("hits.spans") > 0)
+        more = more.groupBy("row", "part").agg(F.first("hits").alias("hits"))  # equal rows have equal hits
+        more = more.groupBy("row").agg(F.flatten(F.collect_list("hits.spans")).alias("spans"), F.flatten(F.collect_list("hits.items")).alias("items"))
+        found = found.join(more, "row", "left").select("doc_id", F.struct(
             F.col("hits.n_words").alias("n_words"),
-            F.concat("hits.spans", "more.spans").alias("spans"),
-            F.array_union("hits.items", "more.items").alias("items"),
+            F.concat("hits.spans", F.coalesce("spans", F.array())).alias("spans"),
+            F.array_union("hits.items", F.coalesce("items", F.array())).alias("items"),
         ).alias("hits"))
     return found.select(
         "doc_id", "hits.n_words", _covered("hits.spans", len(scans)).alias("n_hit"),

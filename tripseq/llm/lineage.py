@@ -14,6 +14,14 @@ def written(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """The name, lengthened until the frame has no column of that name."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def numbered(frame: DataFrame, name: str) -> DataFrame:
     """The frame as a table in the shared work folder, with a number for each row in a new column ``name``.
 

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripseq.llm.lineage import written
+from tripseq.llm.lineage import free_name, written
 
 #: Rows of one source that are ordered together in one task.
 ROWS_PER_BUCKET = 10_000
@@ -111,7 +111,7 @@ def training_plan(docs: DataFrame, schedules: DataFrame, max_epochs: int = 3, ke
         ranges.join(targets, F.col("source").eqNullSafe(F.col("_from")))
         .select(F.col("source").alias("_from"), F.col("_bucket").alias("_range"), "_before", "source_size", "phases", "target")
     )
-    so_far = Window.partitionBy("source", "_bucket").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("source", "_bucket").orderBy("_order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     middle = F.col("_before") + F.sum("size").over(so_far) - F.col("size") / 2
     uses = F.filter(
         F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), lambda epoch: epoch * F.col("source_size") + F.col("_middle")),
@@ -134,10 +134,11 @@ def training_order(docs: DataFrame, plan: DataFrame, key: str = "doc_id") -> Dat
     Adds training_time, replacing a column of that name. ``key`` is the column of both tables that tells
     rows apart; each row gets all uses that the plan has under its key.
     """
-    uses = plan.select(F.col(key).alias("_used"), F.explode("times").alias("_time"))
+    docs = docs.drop("training_time")
+    used = free_name(docs, "_used")
+    uses = plan.select(F.col(key).alias(used), F.explode("times").alias("training_time"))
     return (
-        docs.drop("training_time").join(uses, F.col(key).eqNullSafe(F.col("_used")))
-        .drop("_used").withColumnRenamed("_time", "training_time")
+        docs.join(uses, F.col(key).eqNullSafe(F.col(used))).drop(used)
         .orderBy("training_time", "doc_id")
     )
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripseq.llm.components import connected_components
-from tripseq.llm.lineage import numbered, written
+from tripseq.llm.lineage import free_name, numbered, written
 
 HASH_SEED = 42
 #: Reference fingerprints: the first outputs of a generator with a fixed seed.
@@ -181,11 +181,11 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3
     Groups are those of ``near_duplicates``, but rows are told apart by themselves and not by doc_id: copies
     under one id or without an id are dropped too, and different texts under one id all stay.
     """
-    rows = numbered(docs.withColumn("_bits", simhash(F.col("text"), shingle)), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    prints = written(rows.groupBy("_bits").agg(first.alias("first")))
-    links = close_links(prints.select(F.col("_bits").alias("node"), F.col("_bits").alias("bits")), max_bits)
-    found = connected_components(links).withColumnRenamed("node", "_bits")
-    groups = prints.join(found, "_bits", "left").groupBy(F.coalesce("component", "_bits").alias("group"))
-    kept = groups.agg(F.min("first").alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    bits, row = free_name(docs, "_bits"), free_name(docs, "_row")
+    rows = numbered(docs.withColumn(bits, simhash(F.col("text"), shingle)), row)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row")))
+    prints = written(rows.groupBy(F.col(bits).alias("bits")).agg(first.alias("first")))
+    found = connected_components(close_links(prints.select(F.col("bits").alias("node"), "bits"), max_bits))
+    groups = prints.join(found.withColumnRenamed("node", "bits"), "bits", "left").groupBy(F.coalesce("component", "bits").alias("group"))
+    kept = groups.agg(F.min("first").alias("first")).select(F.col("first.row").alias(row))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
