@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripseq.llm import decontaminate, mixing, pii, quality_rules, simhash
-from tripseq.llm.lineage import numbered
+from tripseq.llm.lineage import free_name, numbered, written
 from tripseq.llm.text import word_count
 from tripseq.session import fresh_dir
 
+#: Automata of benchmark passages that a task holds at most, each about 100 MB.
+SCANS_AT_ONCE = 4
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break a quality rule."""
@@ -27,7 +30,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat a passage of the benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    for scan in decontaminate.passage_scans(benchmark):
+    for number, scan in enumerate(decontaminate.passage_scans(benchmark)):
+        docs = written(docs) if number and number % SCANS_AT_ONCE == 0 else docs
         docs = docs.where(F.size(scan(docs["text"])["spans"]) == 0)
     return docs
 
@@ -40,10 +44,11 @@ def private_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def training_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mix the sources by weight: one row for each use of a document, in order of training_time."""
-    rows = numbered(docs, "_row")
-    sizes = rows.select("_row", "doc_id", "source", word_count(rows["text"]).alias("size"))
-    plan = mixing.training_plan(sizes, mixing.alternating_schedules(docs), key="_row")
-    return mixing.training_order(rows, plan, key="_row").drop("_row")
+    key = free_name(docs, "_row")
+    rows = numbered(docs, key)
+    sizes = rows.select(key, "doc_id", "source", word_count(rows["text"]).alias("size"))
+    plan = mixing.training_plan(sizes, mixing.alternating_schedules(docs), key=key)
+    return mixing.training_order(rows, plan, key=key).drop(key)
 
 
 STAGES = [
