@@ -35,3 +35,8 @@ def test_own_fold_has_no_influence(spark):
     assert all(rates[0][u] == rates[1][u] for u in range(0, 36, 5))
     assert rates[0][39].gender_rate != rates[1][39].gender_rate
     assert rates[0][37].city_rate == rates[0][38].city_rate
+
+
+def test_tables_with_a_row_for_each_user_are_not_broadcast(spark, sf001):
+    plan = jobs.purchase_rate_encoding(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [userid#" in plan and "BroadcastHashJoin [userid#" not in plan

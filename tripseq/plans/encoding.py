@@ -53,7 +53,8 @@ def purchase_rate_encoding(profiles: DataFrame, orders: DataFrame, future: DataF
     known = (F.col("split") == "train") & F.col("orderType").isNotNull()
     users = future.select(USER, "split", F.when(known, F.pmod(F.col(USER), F.lit(FOLDS))).cast("int").alias("fold"),
                           F.when(known, F.col("orderType")).cast("long").alias("label"))
-    users = users.join(profiles.select(USER, *PROFILE), USER, "left").join(last_city(orders), USER, "left")
+    # All three have a row for each user. Their files are small for that, so Spark would take them for tables to broadcast.
+    users = users.join(profiles.select(USER, *PROFILE).hint("merge"), USER, "left").join(last_city(orders).hint("merge"), USER, "left")
     for column in (*PROFILE, "city"):
         users = with_rates(users, column)
     return users.select(USER, "split", "fold", *(f"{c}_rate" for c in (*PROFILE, "city")))
