@@ -34,6 +34,21 @@ def test_swept_tables_equal_their_operators(tables, points):
         assert_same(points[point], frame.toPandas())
 
 
+@pytest.mark.parametrize("family", sweep.RECENT_GRIDS)
+def test_every_window_of_recent_actions_equals_its_operator(tables, points, family):
+    windows, types = sweep.RECENT_GRIDS[family]
+    for w in {min(windows), max(windows)}:
+        for ttype in types or (None,):
+            chosen = {} if ttype is None else {"ttype": ttype}
+            assert_same(points[family, w, ttype], getattr(recent, family)(tables.user_actions, w=w, **chosen).toPandas())
+
+
+def test_windows_do_not_read_the_actions_again(points):
+    """A grid point is a few columns of a stored table, without sorting or grouping actions."""
+    plan = points["recent_time_slots", 10, None]._jdf.queryExecution().executedPlan().toString()
+    assert not any(step in plan for step in ("Window", "Aggregate", "Exchange"))
+
+
 def test_sweep_covers_every_window_and_type(points):
     grids = [len(list(windows)) * len(types or (None,)) for windows, types in sweep.RECENT_GRIDS.values()]
     others = (sweep.GAPS_BEFORE_ORDER, sweep.GAPS_BEFORE_PREMIUM, sweep.SESSION_END_GAPS,
