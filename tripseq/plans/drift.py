@@ -2,7 +2,7 @@
 
 A feature that is distributed differently, or missing more often, in one of the splits can make cross-validation
 promise what the test users will not keep. All features are compared together: the model matrix becomes counts of
-(feature, value) by split, and running sums over each feature's sorted values give both distributions.
+(feature, value) by split, and running sums over the sorted values of all features give both distributions.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripseq.functions.columns import USER
 from tripseq.operators.orders import comment_without_order
 from tripseq.plans.matrix import feature_matrix, modelling_spine
-from tripseq.plans.scoring import with_counts_below
+from tripseq.plans.scoring import column_counts, compare_classes
 from tripseq.session import work_root
 
 # Columns of the model matrix, as patterns, and the features they are: named after the job that gives the same
@@ -83,11 +83,9 @@ def _place_values(orders: DataFrame, place: str) -> DataFrame:
     return counts.select(USER, _place_name(place).alias("feature"), "value")
 
 
-def _by_split(value: Column | None = None) -> list[Column]:
-    """Train users as _p and test users as _n: their number, or the sums of `value`."""
-    one = F.lit(1) if value is None else value
-    return [F.coalesce(F.sum(F.when(F.col("split") == split, one)), F.lit(0)).alias(name)
-            for split, name in (("train", "_p"), ("test", "_n"))]
+def _by_split() -> list[Column]:
+    """The number of train users as _p and of test users as _n."""
+    return [F.count_if(F.col("split") == split).alias(name) for split, name in (("train", "_p"), ("test", "_n"))]
 
 
 def feature_drift(actions: DataFrame, orders: DataFrame, reviews: DataFrame, profiles: DataFrame, future: DataFrame,
@@ -106,35 +104,27 @@ def feature_drift(actions: DataFrame, orders: DataFrame, reviews: DataFrame, pro
     flag_name = "comment_without_order.no_order"
     wide = matrix.select(USER, "split", *names).join(flag.select(USER, F.col("no_order").cast("int").alias("no_order")), USER, "left")
     values = F.array(*(F.col(c).cast("double") for c in (*names, "no_order")))
-    labels = F.array(*(F.lit(n) for n in (*names.values(), flag_name)))
-    long = (wide.select("split", F.posexplode(values).alias("at", "value")).where("value is not null")
-            .select("split", F.element_at(labels, F.col("at") + 1).alias("feature"), significant(F.col("value")).alias("value")))
+    stored = wide.select((F.col("split") == "train").alias("positive"), values.alias("values")).checkpoint()
+    counts = column_counts(stored).withColumn("score", significant(F.col("score")))
+    all_features = spark.createDataFrame([(str(i), n) for i, n in enumerate((*names.values(), flag_name))], "feature string, name string")
 
     users = modelling_spine(future).select(USER, "split")
-    for place in PLACES:
-        long = long.unionByName(_place_values(orders, place).join(users, USER).select("split", "feature", "value"))
-    counts = long.groupBy("feature", "value").agg(*_by_split()).checkpoint()
-
-    all_features = spark.createDataFrame([(n,) for n in (*names.values(), flag_name)], "feature string")
     ordering = users.join(orders.select(USER).distinct(), USER, "left_semi").agg(*_by_split()).first()
     for place in PLACES:
         at_place = orders.where(F.col(place).isNotNull()).select(_place_name(place).alias("feature")).distinct()
-        all_features = all_features.union(at_place)
-        stored = counts.groupBy("feature").agg(F.sum("_p").alias("p"), F.sum("_n").alias("n"))
-        zeros = at_place.join(stored, "feature", "left").select(
-            "feature", F.lit(0.0).alias("value"), (ordering["_p"] - F.coalesce("p", F.lit(0))).alias("_p"),
+        all_features = all_features.union(at_place.select("feature", "feature"))
+        found = _place_values(orders, place).join(users, USER).groupBy("feature", F.col("value").alias("score")).agg(*_by_split()).checkpoint()
+        others = found.groupBy("feature").agg(F.sum("_p").alias("p"), F.sum("_n").alias("n"))
+        zeros = at_place.join(others, "feature", "left").select(
+            "feature", F.lit(0.0).alias("score"), (ordering["_p"] - F.coalesce("p", F.lit(0))).alias("_p"),
             (ordering["_n"] - F.coalesce("n", F.lit(0))).alias("_n"))
-        counts = counts.unionByName(zeros.where("_p + _n > 0"))
-    counts = counts.checkpoint()
+        counts = counts.unionByName(found).unionByName(zeros.where("_p + _n > 0"))
 
-    known = counts.groupBy("feature").agg(F.sum("_p").alias("all_p"), F.sum("_n").alias("all_n"))
-    running = with_counts_below(counts, "feature", "value").join(known.where("all_p > 0 and all_n > 0"), "feature")
-    distance = F.abs((F.col("_p_below") + F.col("_p")) / F.col("all_p") - (F.col("_n_below") + F.col("_n")) / F.col("all_n"))
-    ks = running.groupBy("feature").agg(F.max(distance).alias("ks"))
+    found = compare_classes(counts, "feature", "score")
     totals = users.agg(*_by_split()).first()
 
     def share(count: str, total: int) -> Column:
         return F.coalesce(count, F.lit(0)) / F.lit(total) if total else F.lit(None).cast("double")
 
-    return all_features.join(known, "feature", "left").join(ks, "feature", "left").select(
-        "feature", share("all_p", totals["_p"]).alias("train_share"), share("all_n", totals["_n"]).alias("test_share"), "ks")
+    return all_features.join(found, "feature", "left").select(
+        F.col("name").alias("feature"), share("pos", totals["_p"]).alias("train_share"), share("neg", totals["_n"]).alias("test_share"), "ks")
